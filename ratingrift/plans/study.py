@@ -18,15 +18,11 @@ from pyspark.sql import functions as F
 from ratingrift.functions import keyed_uniform
 from ratingrift.operators import linear
 from ratingrift.operators.prepare import (
-    BASELINE_FEATURES,
     MODEL_FEATURES,
     category_levels,
     column_medians,
     dummy_columns,
     dummy_names,
-    keep_or_first,
-    sample_guard,
-    varying_columns,
 )
 from ratingrift.operators.quantiles import exact_quantiles
 from ratingrift.plans.master import build_master
@@ -38,6 +34,9 @@ from ratingrift.sources.universe import universe
 
 TARGET = "esg_total"
 
+# Models in declared order; ties in out-of-fold R2 go to the earlier one.
+MODEL_ORDER = ["ridge", "random_forest", "boosted_trees"]
+
 QUINTILE_LABELS = ["Q1 (most under-rated)", "Q2", "Q3", "Q4", "Q5 (most over-rated)"]
 
 
@@ -88,56 +87,17 @@ class Study:
 
     # ---- in-sample baseline ----------------------------------------------------------
     @cached_property
-    def baseline_medians(self) -> dict[str, float]:
-        return column_medians(self.master, BASELINE_FEATURES)
-
-    @cached_property
-    def baseline_kept(self) -> list[str]:
-        med = self.baseline_medians
-        exprs = {c: F.coalesce(F.col(c).cast("double"), F.lit(med[c])) for c in BASELINE_FEATURES}
-        return keep_or_first(varying_columns(self.master, exprs), BASELINE_FEATURES)
+    def baseline(self):
+        from ratingrift.operators.baseline import baseline_ridge
+        return baseline_ridge(self.master, TARGET)
 
-    @cached_property
+    @property
     def baseline_guard(self) -> dict:
-        p = len(self.baseline_kept) + len(dummy_names(self.sectors))
-        min_rows, allowed = sample_guard(self.master_rows, p)
-        return {"n": self.master_rows, "p": p, "min_rows": min_rows, "allowed": allowed,
-                "kept": list(self.baseline_kept)}
-
-    def _baseline_design(self) -> list:
-        med = self.baseline_medians
-        xs = [F.coalesce(F.col(c).cast("double"), F.lit(med[c])) for c in self.baseline_kept]
-        return xs + dummy_columns("sector", self.sectors)
-
-    @cached_property
-    def baseline_fit(self) -> linear.RidgeFit | None:
-        if not self.baseline_guard["allowed"]:
-            return None
-        xs = self._baseline_design()
-        named = self.master.select(*[x.alias(f"_b{i}") for i, x in enumerate(xs)],
-                                   F.col(TARGET).cast("double").alias("_y"))
-        cols = [f"_b{i}" for i in range(len(xs))]
-        aff = linear.rough_affine(named, cols)
-        scaled = [aff.column(c, j) for j, c in enumerate(cols)]
-        cells = linear.cell_moments(named, [], scaled, F.col("_y"))
-        m = cells[()]
-        p = len(cols)
-        sd = linear.pop_scale(m, p)
-        c, b, cs = linear.ridge_path(m, p, [1.0], sd)
-        beta_raw = b[:, 0] / aff.scale
-        intercept = float(c[0] - np.dot(b[:, 0], aff.shift / aff.scale))
-        return linear.RidgeFit(intercept, beta_raw, cs[:, 0])
+        return self.baseline.guard
 
-    @cached_property
+    @property
     def baseline_scores(self) -> DataFrame:
-        fit = self.baseline_fit
-        if fit is None:
-            pred = F.lit(None).cast("double")
-        else:
-            pred = linear.linear_prediction(fit.intercept, fit.beta, self._baseline_design())
-        return self.master.select(
-            "ticker", F.col(TARGET), pred.alias("esg_predicted_ols"),
-            (F.col(TARGET) - pred).alias("inconsistency_proxy"), "sector", "company")
+        return self.baseline.scores
 
     # ---- model design ----------------------------------------------------------------
     @cached_property
@@ -185,6 +145,24 @@ class Study:
     def ridge_all(self) -> linear.FoldResult:
         return linear.ridge_full(self.cv_cells, len(self.x_cols))
 
+    @cached_property
+    def all_firm_moments(self) -> tuple[np.ndarray, np.ndarray]:
+        """All-firm mean and population sd of each design column (zero sd reported as 1)."""
+        p = len(self.x_cols)
+        m = sum(self.cv_cells.values())
+        _, mx, _, cxx, _, _ = linear.centered(m, p)
+        var = np.diag(cxx) / m[0, 0]
+        aff = self.design_affine
+        mean = aff.shift + aff.scale * mx
+        sd = aff.scale * np.sqrt(np.clip(var, 0.0, None))
+        sd[var <= 1e-12] = 1.0
+        return mean, sd
+
+    @cached_property
+    def cv_cells_total_mean_y(self) -> float:
+        m = sum(self.cv_cells.values())
+        return float(m[0, -1] / m[0, 0])
+
     @cached_property
     def ridge_oof(self) -> DataFrame:
         res = self.ridge_folds
@@ -221,6 +199,58 @@ class Study:
             *[F.col(c) for c in self.x_cols[len(MODEL_FEATURES):]], "beta_or_one", "fold")
         return freeze(out)
 
+    # ---- tree ensembles and comparisons --------------------------------------------
+    @cached_property
+    def folds_present(self) -> list[int]:
+        return sorted(r.fold for r in self.ridge_folds)
+
+    @cached_property
+    def forest_oof(self) -> DataFrame:
+        from ratingrift.operators import trees
+        oof = trees.out_of_fold(self.design, self.x_cols, TARGET, trees.forest, "pred_random_forest",
+                                self.folds_present)
+        return freeze(oof)
+
+    @cached_property
+    def boosted_oof(self) -> DataFrame:
+        from ratingrift.operators import trees
+        oof = trees.out_of_fold(self.design, self.x_cols, TARGET, trees.boosted, "pred_boosted_trees",
+                                self.folds_present)
+        return freeze(oof)
+
+    @cached_property
+    def model_comparison(self) -> DataFrame:
+        from ratingrift.operators.validation import regression_metrics
+        y = self.design.select("ticker", TARGET)
+        parts = [
+            regression_metrics(y.join(self.ridge_oof, "ticker"), TARGET, "pred_ridge", "ridge"),
+            regression_metrics(y.join(self.forest_oof, "ticker"), TARGET, "pred_random_forest",
+                               "random_forest"),
+            regression_metrics(y.join(self.boosted_oof, "ticker"), TARGET, "pred_boosted_trees",
+                               "boosted_trees"),
+        ]
+        out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+        return freeze(out)
+
+    @cached_property
+    def best_model(self) -> tuple[str, float]:
+        rows = {r["model"]: r["r2"] for r in self.model_comparison.collect()}
+        best, best_r2 = None, None
+        for name in MODEL_ORDER:
+            r2 = rows.get(name)
+            if r2 is not None and (best_r2 is None or r2 > best_r2):
+                best, best_r2 = name, r2
+        return best, best_r2
+
+    @cached_property
+    def prediction_table(self) -> DataFrame:
+        best = self.best_model[0]
+        preds = (self.design.select("ticker", "company", "sector", TARGET)
+                 .join(self.ridge_oof.select("ticker", "pred_ridge"), "ticker", "left")
+                 .join(self.forest_oof.select("ticker", "pred_random_forest"), "ticker", "left")
+                 .join(self.boosted_oof.select("ticker", "pred_boosted_trees"), "ticker", "left"))
+        return freeze(preds.withColumn("best_pred", F.col(f"pred_{best}")))
+
     def scored_public(self) -> DataFrame:
         cols = ["ticker", "company", "sector", TARGET, "best_pred", "inconsistency", "inconsistency_z",
                 "inconsistency_quintile", "quintile_label"] + MODEL_FEATURES

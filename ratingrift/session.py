@@ -48,7 +48,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A folder under the shared checkpoint area for tables a job writes for itself."""
+def scratch_path(spark: SparkSession, name: str, root: str = "") -> str:
+    """A folder under the shared checkpoint area for tables a job writes for itself,
+    separate per application, job name and input folder."""
+    import hashlib
+
     base = ensure_checkpoint_dir(spark)
-    return os.path.join(base, "tables", f"{spark.sparkContext.applicationId}", name)
+    tag = hashlib.md5(root.encode("utf-8")).hexdigest()[:12]
+    return os.path.join(base, "tables", f"{spark.sparkContext.applicationId}", tag, name)
