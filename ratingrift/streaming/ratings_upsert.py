@@ -58,7 +58,7 @@ def start_rating_upsert(spark: SparkSession, source: DataFrame, table_dir: str,
 
 def read_ratings_table(spark: SparkSession, table_dir: str) -> DataFrame:
     sample = partial_ratings(spark.createDataFrame([], RATING_PAYLOADS))
-    return resolve_ratings(PartialLog(table_dir).read(spark, sample.schema))
+    return resolve_ratings(PartialLog(table_dir).read(spark, sample.schema).drop("batch"))
 
 
 def rating_stream_upsert(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:

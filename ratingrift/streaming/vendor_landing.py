@@ -57,4 +57,4 @@ def vendor_file_landing(spark: SparkSession, root: str, work_dir: str | None = N
     source = table_stream(spark, root, "vendor_files", VENDOR_FILES)
     run_to_end(source.writeStream.foreachBatch(land), os.path.join(work, "checkpoint"))
     schema = partial_vendor(spark.createDataFrame([], VENDOR_FILES), uni).schema
-    return resolve_vendor(table.read(spark, schema)).select(*LANDED_COLUMNS)
+    return resolve_vendor(table.read(spark, schema).drop("batch")).select(*LANDED_COLUMNS)
