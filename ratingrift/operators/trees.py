@@ -31,9 +31,10 @@ BOOSTING_PARAMS = dict(maxIter=400, stepSize=0.05, maxDepth=4, subsamplingRate=0
 ROWS_PER_PARTITION = 200_000
 
 MAX_BINS = 64
-# Split statistics gathered per pass are capped so that every task stays small; the
-# learner then splits fewer nodes per pass instead of holding more in memory.
-MAX_MEMORY_MB = 32
+# Budget for the split statistics gathered per pass (MLlib's default). A forest of
+# 500 deep trees has many open nodes per level; a smaller budget splits them over more
+# passes over the data, a larger one makes every aggregation buffer bigger.
+MAX_MEMORY_MB = 256
 
 
 def forest(**overrides) -> RandomForestRegressor:

@@ -218,9 +218,20 @@ class Study:
                                 self.folds_present)
         return freeze(oof)
 
+    def fit_ensembles(self) -> None:
+        """Fit the forest and the boosted trees side by side: independent Spark jobs
+        over the same frozen design, so neither waits for the other's small tasks."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        _ = self.design, self.folds_present
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            for f in [pool.submit(lambda: self.forest_oof), pool.submit(lambda: self.boosted_oof)]:
+                f.result()
+
     @cached_property
     def model_comparison(self) -> DataFrame:
         from ratingrift.operators.validation import regression_metrics
+        self.fit_ensembles()
         y = self.design.select("ticker", TARGET)
         parts = [
             regression_metrics(y.join(self.ridge_oof, "ticker"), TARGET, "pred_ridge", "ridge"),
@@ -266,3 +277,10 @@ def study(spark: SparkSession, root: str) -> Study:
     if key not in _STUDIES:
         _STUDIES[key] = Study(spark, root)
     return _STUDIES[key]
+
+
+def forget_studies(spark: SparkSession) -> None:
+    """Drop this application's cached studies, so the next job rebuilds from the inputs."""
+    app = spark.sparkContext.applicationId
+    for key in [k for k in _STUDIES if k[0] == app]:
+        del _STUDIES[key]
