@@ -105,3 +105,36 @@ def universe_from_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
         cell("GICS Sub-Industry").alias("sub_industry"),
     )
     return out
+
+
+# The deduplicated universe in SQL: the row with the smallest list_pos, then security_id,
+# per normalised ticker.
+_UNIVERSE_CTE = """
+WITH norm AS (
+  SELECT replace(upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g')), '.', '-') AS ticker,
+         company, sector, sub_industry, list_pos, security_id
+  FROM constituents
+), universe AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY list_pos, security_id) AS rn
+    FROM norm WHERE ticker IS NOT NULL) WHERE rn = 1
+)
+"""
+
+SECTOR_COUNTS_SQL = _UNIVERSE_CTE + """
+SELECT sector, count(*) AS firms FROM universe WHERE sector IS NOT NULL
+GROUP BY sector ORDER BY firms DESC, sector
+"""
+
+FIRST_N_UNIVERSE_SQL = _UNIVERSE_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY list_pos, security_id) AS INTEGER) AS position,
+       ticker, company, sector, sub_industry, list_pos
+FROM universe ORDER BY list_pos, security_id LIMIT 100
+"""
+
+MISSING_RATINGS_SQL = _UNIVERSE_CTE + """
+SELECT u.ticker, u.company, u.sector, u.list_pos FROM universe u
+WHERE NOT EXISTS (
+  SELECT 1 FROM rating_payloads r
+  WHERE replace(upper(regexp_replace(r.ticker, '^\\s+|\\s+$', '', 'g')), '.', '-') = u.ticker)
+"""
