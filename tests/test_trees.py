@@ -41,3 +41,24 @@ def test_forest_prediction_within_training_range(spark):
     for _, r in out.iterrows():
         train = pdf[pdf["fold"] != r["fold"]]["y"]
         assert train.min() - 1e-9 <= r["p"] <= train.max() + 1e-9
+
+
+@pytest.mark.parametrize("factory", [lambda: trees.forest(numTrees=7, maxDepth=4),
+                                     lambda: trees.boosted(maxIter=6, maxDepth=3)])
+def test_tree_shap_adds_up_to_prediction(spark, factory):
+    from ratingrift.operators import explain
+    xs = ["_x0", "_x1", "_x2"]
+    d = _design(spark)
+    model = trees.refit(d, xs, "y", factory)
+    arrays = explain.tree_arrays(model)
+    base = sum(t["weight"] * float(np.dot(t["cover"][_leaves(t)], t["value"][_leaves(t)]) /
+                                   t["cover"][_leaves(t)].sum()) for t in arrays)
+    attr = explain.tree_shap_frame(d, "ticker", xs, xs, arrays).groupBy("ticker").sum("shap").toPandas()
+    pred = model.transform(trees.assemble(d, xs, "y")).select("ticker", "_pred").toPandas()
+    both = attr.merge(pred, on="ticker")
+    assert len(both) == 120
+    np.testing.assert_allclose(both["sum(shap)"] + base, both["_pred"], rtol=1e-6, atol=1e-6)
+
+
+def _leaves(t):
+    return t["left"] < 0
