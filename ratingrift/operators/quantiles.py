@@ -32,6 +32,7 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs:
 
     Groups with no values get n = 0 and null quantiles.
     """
+    out_groups = list(group_cols)
     margin = 4.0 / accuracy
     bprobs = _bracket_probs(probs, margin)
     v = F.col(value_col)
@@ -48,8 +49,12 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs:
     stats = stats.select(*group_cols, "_n", "_min", "_max", *bounds)
     # One stats row per group; groups here are categorical (column names, sectors), so
     # the table is small and goes to every task. High-cardinality callers opt out.
+    if not group_cols:
+        # One statistics row for the whole table: attach it under a constant key.
+        data, stats, group_cols = data.withColumn("_all", F.lit(0)), stats.withColumn("_all", F.lit(0)), ["_all"]
+        broadcast_groups = True
     side = F.broadcast(stats) if broadcast_groups else stats
-    joined = data.join(side, group_cols, "inner") if group_cols else data.crossJoin(F.broadcast(stats))
+    joined = data.join(side, group_cols, "inner")
     aggs = []
     for i in range(len(probs)):
         L, U = F.col(f"_L{i}"), F.col(f"_U{i}")
@@ -72,7 +77,7 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs:
         a = _value_at_rank(r_lo, i)
         b = _value_at_rank(r_hi, i)
         outs.append((a + frac * (b - a)).alias(f"q_{i}"))
-    return resolved.select(*group_cols, F.col("_n").alias("n"), F.col("_min").alias("min"),
+    return resolved.select(*out_groups, F.col("_n").alias("n"), F.col("_min").alias("min"),
                            F.col("_max").alias("max"), *outs)
 
 
