@@ -114,6 +114,27 @@ def select_source(spark: SparkSession, root: str) -> DataFrame:
                          F.lit("vendor").alias("source"))
 
 
+ALL_SECTORS = "All sectors"
+
+
+def provider_vendor_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How far the two rating sources agree on the firms both rate.
+
+    Per sector, and once over all such firms, the total risk scores of the latest
+    provider response and the latest vendor line: count, mean and mean absolute
+    difference (provider - vendor), Pearson and Spearman correlation. Sectors in
+    ascending order, the all-firms row last.
+    """
+    from ratingrift.operators.correlation import grouped_agreement
+    t = Tables(spark, root)
+    provider = _latest_ratings(t.rating_payloads).select("ticker", F.col("esg_total").alias("provider_total"))
+    vendor = vendor_src.latest_vendor_ratings(t.vendor_files, t.constituents).select(
+        "ticker", "sector", F.col("esg_total").alias("vendor_total"))
+    both = provider.join(vendor, "ticker", "inner")
+    out = grouped_agreement(both, "sector", "provider_total", "vendor_total", "ticker", overall=ALL_SECTORS)
+    return out.orderBy((F.col("sector") == ALL_SECTORS).cast("int"), "sector")
+
+
 def returns_clean(spark: SparkSession, root: str) -> DataFrame:
     """One current return per ticker and month, restatements applied, missing removed."""
     return _returns_clean(Tables(spark, root).monthly_returns)

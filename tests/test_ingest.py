@@ -119,3 +119,27 @@ def test_ingest_coverage_counts(spark, sf001):
     assert row["rated"] == len(u & rated)
     assert row["failed"] == len(u - rated)
     assert row["rated_unlisted"] == len(rated - u)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_provider_vendor_agreement_matches_pandas(spark, which, request):
+    root = request.getfixturevalue(which)
+    prov = brute.latest_ratings(root)[["esg_total"]].rename(columns={"esg_total": "p"})
+    lines = brute.vendor_lines(root)
+    uni = brute.universe(root)
+    lines = lines[lines["ticker"].isin(uni.index)]
+    lines = lines.sort_values(["delivered_at", "file_id", "line_no"]).groupby("ticker").tail(1)
+    vend = lines.set_index("ticker")[["esg_total"]].rename(columns={"esg_total": "v"})
+    both = prov.join(vend, how="inner").join(uni[["sector"]], how="left").dropna(subset=["p", "v"])
+    got = {r["sector"]: r for r in ingest_jobs.provider_vendor_agreement(spark, root).collect()}
+    groups = {s: g for s, g in both.dropna(subset=["sector"]).groupby("sector")}
+    groups[ingest_jobs.ALL_SECTORS] = both
+    assert set(got) == set(groups)
+    for s, g in groups.items():
+        r = got[s]
+        assert r["n"] == len(g)
+        assert r["mean_diff"] == pytest.approx((g["p"] - g["v"]).mean(), rel=1e-9, abs=1e-9)
+        assert r["mean_abs_diff"] == pytest.approx((g["p"] - g["v"]).abs().mean(), rel=1e-9, abs=1e-9)
+        if len(g) >= 3 and g["p"].nunique() > 1 and g["v"].nunique() > 1:
+            assert r["pearson"] == pytest.approx(g["p"].corr(g["v"]), rel=1e-9, abs=1e-9)
+            assert r["spearman"] == pytest.approx(g["p"].rank().corr(g["v"].rank()), rel=1e-9, abs=1e-9)
