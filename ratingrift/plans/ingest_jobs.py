@@ -114,6 +114,12 @@ def select_source(spark: SparkSession, root: str) -> DataFrame:
                          F.lit("vendor").alias("source"))
 
 
+def rating_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker: first and latest total score the provider returned, and the drift between."""
+    from ratingrift.sources.ratings import rating_drift as _rating_drift
+    return _rating_drift(Tables(spark, root).rating_payloads)
+
+
 ALL_SECTORS = "All sectors"
 
 

@@ -70,6 +70,29 @@ def latest_ratings(payloads: DataFrame) -> DataFrame:
     return coerce_rating(latest).select(*RATING_COLUMNS)
 
 
+def rating_drift(payloads: DataFrame) -> DataFrame:
+    """Per ticker, the first and the latest response that carries a total score, and the
+    change between them.
+
+    Responses are ordered by (fetched_at, payload_id). Both ends come from one grouped
+    ``min``/``max`` of structs over one row per response, so the aggregate is partial and
+    a ticker that is re-polled very often never gathers its responses in one task.
+    """
+    per_payload = payload_rows(payloads).where(F.col("ticker").isNotNull()).select(
+        "ticker", "payload_id", "fetched_at", parse_number("esg_total").alias("total"))
+    rated = per_payload.where(F.col("total").isNotNull())
+    ends = rated.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.min(F.struct("fetched_at", "payload_id", "total")).alias("a"),
+        F.max(F.struct("fetched_at", "payload_id", "total")).alias("b"))
+    return ends.select(
+        "ticker", F.col("responses").cast("bigint").alias("responses"),
+        F.col("a.fetched_at").alias("first_fetched_at"), F.col("a.total").alias("first_total"),
+        F.col("b.fetched_at").alias("latest_fetched_at"), F.col("b.total").alias("latest_total"),
+        (F.col("b.total") - F.col("a.total")).alias("drift"),
+        ((F.unix_micros("b.fetched_at") - F.unix_micros("a.fetched_at")) / F.lit(86400e6)).alias("days"))
+
+
 def rated_tickers(payloads: DataFrame) -> DataFrame:
     """Distinct normalised tickers with at least one payload row."""
     return payloads.select(normalize_ticker("ticker").alias("ticker")).where(

@@ -143,3 +143,24 @@ def test_provider_vendor_agreement_matches_pandas(spark, which, request):
         if len(g) >= 3 and g["p"].nunique() > 1 and g["v"].nunique() > 1:
             assert r["pearson"] == pytest.approx(g["p"].corr(g["v"]), rel=1e-9, abs=1e-9)
             assert r["spearman"] == pytest.approx(g["p"].rank().corr(g["v"].rank()), rel=1e-9, abs=1e-9)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_rating_drift_matches_pandas(spark, which, request):
+    root = request.getfixturevalue(which)
+    p = brute.read(root, "rating_payloads").copy()
+    p["tn"] = p["ticker"].map(brute.norm_ticker)
+    tot = p[p["attribute"] == "totalEsg"].groupby("payload_id")["value"].max().map(brute.num)
+    head = p.groupby("payload_id").agg(ticker=("tn", "max"), fetched_at=("fetched_at", "max"))
+    head["total"] = tot
+    head = head.dropna(subset=["ticker", "total"]).reset_index().sort_values(["ticker", "fetched_at", "payload_id"])
+    got = {r["ticker"]: r for r in ingest_jobs.rating_drift(spark, root).collect()}
+    assert set(got) == set(head["ticker"])
+    for t, g in head.groupby("ticker"):
+        r = got[t]
+        assert r["responses"] == len(g)
+        assert r["first_total"] == pytest.approx(g["total"].iloc[0])
+        assert r["latest_total"] == pytest.approx(g["total"].iloc[-1])
+        assert r["drift"] == pytest.approx(g["total"].iloc[-1] - g["total"].iloc[0], abs=1e-12)
+        span = (g["fetched_at"].iloc[-1] - g["fetched_at"].iloc[0]).total_seconds() / 86400
+        assert r["days"] == pytest.approx(span, abs=1e-6)
