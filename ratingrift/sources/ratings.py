@@ -133,3 +133,30 @@ SELECT ticker,
        payload_id, fetched_at
 FROM num
 """
+
+
+RATING_DRIFT_SQL = """
+WITH per_payload AS (
+  SELECT payload_id,
+         max(replace(upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g')), '.', '-')) AS ticker,
+         max(fetched_at) AS fetched_at,
+         regexp_replace(max(CASE WHEN attribute = 'totalEsg' THEN value END), '^\\s+|\\s+$', '', 'g') AS t
+  FROM rating_payloads GROUP BY payload_id
+), scored AS (
+  SELECT ticker, payload_id, fetched_at, CAST(t AS DOUBLE) AS total
+  FROM per_payload
+  WHERE ticker IS NOT NULL
+    AND regexp_full_match(t, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+    AND isfinite(CAST(t AS DOUBLE))
+), ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY ticker ORDER BY fetched_at, payload_id) AS up,
+         row_number() OVER (PARTITION BY ticker ORDER BY fetched_at DESC, payload_id DESC) AS down,
+         count(*) OVER (PARTITION BY ticker) AS responses
+  FROM scored
+)
+SELECT a.ticker, a.responses, a.fetched_at AS first_fetched_at, a.total AS first_total,
+       b.fetched_at AS latest_fetched_at, b.total AS latest_total, b.total - a.total AS drift,
+       (epoch_us(b.fetched_at) - epoch_us(a.fetched_at)) / 86400e6 AS days
+FROM ranked a JOIN ranked b ON a.ticker = b.ticker AND a.up = 1 AND b.down = 1
+"""
