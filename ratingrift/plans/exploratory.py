@@ -24,6 +24,7 @@ from ratingrift.schemas import MASTER_COLUMNS
 from ratingrift.session import scratch_path
 from ratingrift.sources import vendor as vendor_src
 from ratingrift.sources.fundamentals import latest_fundamentals
+from ratingrift.sources.ratings import LATEST_RATINGS_SQL
 from ratingrift.sources.tables import Tables
 from ratingrift.sources.universe import universe
 
@@ -194,3 +195,41 @@ def vendor_csv_run(spark: SparkSession, root: str, out_dir: str | None = None) -
     scores = baseline_ridge(master, TARGET).scores
     write_keyed_table(scores, os.path.join(out, "inconsistency_scores"))
     return scores
+
+
+# Master-table members as SQL: tickers with a total score in their latest rating and at
+# least one usable fundamentals response (status 200, body a JSON object), with the sector
+# of their deduplicated universe row.
+_MASTER_SECTORS_CTE = """
+WITH lr AS ({latest}),
+fund AS (
+  SELECT DISTINCT replace(upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g')), '.', '-') AS ticker
+  FROM fundamental_payloads
+  WHERE http_status = 200 AND body IS NOT NULL
+    AND (CASE WHEN json_valid(body) THEN json_type(CAST(body AS JSON)) END) = 'OBJECT'
+),
+uni AS (
+  SELECT ticker, sector FROM (
+    SELECT replace(upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g')), '.', '-') AS ticker, sector,
+           row_number() OVER (PARTITION BY replace(upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g')), '.', '-')
+                              ORDER BY list_pos, security_id) AS rn
+    FROM constituents) WHERE rn = 1 AND ticker IS NOT NULL
+),
+master AS (
+  SELECT lr.ticker, lr.esg_total, uni.sector
+  FROM lr JOIN fund ON lr.ticker = fund.ticker LEFT JOIN uni ON lr.ticker = uni.ticker
+  WHERE lr.esg_total IS NOT NULL
+)
+"""
+
+SECTOR_SCORE_STATS_SQL = _MASTER_SECTORS_CTE.format(latest=LATEST_RATINGS_SQL) + """
+SELECT sector, avg(esg_total) AS mean, stddev_samp(esg_total) AS sd, count(*) AS count
+FROM master WHERE sector IS NOT NULL
+GROUP BY sector HAVING count(*) >= 3 ORDER BY mean, sector
+"""
+
+SECTOR_MEDIAN_SCORES_SQL = _MASTER_SECTORS_CTE.format(latest=LATEST_RATINGS_SQL) + """
+SELECT sector, median(esg_total) AS median
+FROM master WHERE sector IS NOT NULL
+GROUP BY sector ORDER BY median, sector
+"""
