@@ -198,8 +198,8 @@ def vendor_csv_run(spark: SparkSession, root: str, out_dir: str | None = None) -
 
 
 # Master-table members as SQL: tickers with a total score in their latest rating and at
-# least one usable fundamentals response (status 200, body a JSON object), with the sector
-# of their deduplicated universe row.
+# least one usable fundamentals response (status 200, body a JSON object), with their
+# controversy level and the sector of their deduplicated universe row.
 _MASTER_SECTORS_CTE = """
 WITH lr AS ({latest}),
 fund AS (
@@ -216,7 +216,7 @@ uni AS (
     FROM constituents) WHERE rn = 1 AND ticker IS NOT NULL
 ),
 master AS (
-  SELECT lr.ticker, lr.esg_total, uni.sector
+  SELECT lr.ticker, lr.esg_total, lr.controversy, uni.sector
   FROM lr JOIN fund ON lr.ticker = fund.ticker LEFT JOIN uni ON lr.ticker = uni.ticker
   WHERE lr.esg_total IS NOT NULL
 )
@@ -233,3 +233,13 @@ SELECT sector, median(esg_total) AS median
 FROM master WHERE sector IS NOT NULL
 GROUP BY sector ORDER BY median, sector
 """
+
+CONTROVERSY_DISTRIBUTION_SQL = _MASTER_SECTORS_CTE.format(latest=LATEST_RATINGS_SQL) + """
+SELECT controversy,
+       CASE controversy WHEN 0 THEN 'No controversy' WHEN 1 THEN 'Low' WHEN 2 THEN 'Moderate'
+                        WHEN 3 THEN 'Significant' WHEN 4 THEN 'High' WHEN 5 THEN 'Severe'
+                        ELSE CAST(controversy AS VARCHAR) END AS label,
+       count(*) AS firms
+FROM master WHERE controversy IS NOT NULL
+GROUP BY controversy ORDER BY controversy
+"""
