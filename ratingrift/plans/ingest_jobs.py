@@ -15,7 +15,7 @@ from ratingrift.sources import universe as uni_src
 from ratingrift.sources import vendor as vendor_src
 from ratingrift.sources.fundamentals import latest_fundamentals as _latest_fundamentals
 from ratingrift.sources.ratings import latest_ratings as _latest_ratings
-from ratingrift.sources.ratings import rated_tickers
+from ratingrift.sources.ratings import LATEST_RATINGS_SQL, rated_tickers
 from ratingrift.sources.returns import returns_clean as _returns_clean
 from ratingrift.sources.tables import Tables
 
@@ -149,3 +149,43 @@ def returns_clean(spark: SparkSession, root: str) -> DataFrame:
 def master_table(spark: SparkSession, root: str) -> DataFrame:
     """The per-firm master table (shared, materialised once per application)."""
     return study(spark, root).master
+
+
+# Ingestion counts as SQL. A market cap counts when the latest usable fundamentals response
+# (status 200, JSON object body; latest fetched_at, then larger fetch_id) holds marketCap as
+# a JSON number or as a string holding a decimal number.
+INGEST_COVERAGE_SQL = """
+WITH uni AS (
+  SELECT DISTINCT replace(upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g')), '.', '-') AS ticker
+  FROM constituents
+), rated AS (
+  SELECT DISTINCT replace(upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g')), '.', '-') AS ticker
+  FROM rating_payloads
+), fund AS (
+  SELECT * FROM (
+    SELECT replace(upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g')), '.', '-') AS ticker, body,
+           row_number() OVER (PARTITION BY replace(upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g')), '.', '-')
+                              ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+    FROM fundamental_payloads
+    WHERE http_status = 200 AND body IS NOT NULL
+      AND (CASE WHEN json_valid(body) THEN json_type(CAST(body AS JSON)) END) = 'OBJECT')
+  WHERE rn = 1
+), cap AS (
+  SELECT ticker,
+         CASE WHEN json_type(CAST(body AS JSON), '$.marketCap') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN TRUE
+              WHEN json_type(CAST(body AS JSON), '$.marketCap') = 'VARCHAR'
+                   AND regexp_full_match(trim(json_extract_string(body, '$.marketCap')),
+                                         '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRUE
+              ELSE FALSE END AS has_cap
+  FROM fund
+), target AS (
+  SELECT ticker, esg_total IS NOT NULL AS has_target FROM ({latest})
+)
+SELECT
+  (SELECT count(*) FROM uni) AS requested,
+  (SELECT count(*) FROM uni JOIN rated USING (ticker)) AS rated,
+  (SELECT count(*) FROM uni) - (SELECT count(*) FROM uni JOIN rated USING (ticker)) AS failed,
+  (SELECT count(*) FROM rated WHERE ticker NOT IN (SELECT ticker FROM uni)) AS rated_unlisted,
+  (SELECT count(*) FROM uni JOIN rated USING (ticker) JOIN cap USING (ticker) WHERE has_cap) AS with_market_cap,
+  (SELECT count(*) FROM uni JOIN rated USING (ticker) JOIN target USING (ticker) WHERE has_target) AS with_target
+""".replace("{latest}", LATEST_RATINGS_SQL)
