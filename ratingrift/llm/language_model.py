@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingrift.llm.blocks import QUESTION, ask, blocks, bucket_count, settle
-from ratingrift.llm.words import MIX, Words, hashes, mixed
+from ratingrift.llm.words import MIX, Words, coded, mixed
 from ratingrift.sources.tables import table_path
 
 GROWTH = 0.9
@@ -42,8 +42,9 @@ class Pairs:
 
     def __init__(self, table: pa.Table):
         words = Words(table.column("text"), lower=True)
-        codes, distinct = words.codes()
-        self.n = len(distinct)
+        keys = words.keys
+        codes, first = coded(keys)
+        self.n = len(first)
         texts = table.num_rows
         ends = words.bounds[1:] + np.arange(texts)
         self.bounds = np.append(0, ends + 1)
@@ -53,7 +54,7 @@ class Pairs:
         self.tokens[inner] = codes
         self.before = np.append(self.n + 1, self.tokens[:-1])[: len(self.tokens)]
         self.before[self.bounds[:-1]] = self.n + 1
-        key = mixed(np.concatenate([hashes(distinct), [END, START]]))
+        key = mixed(np.concatenate([keys[first], [END, START]]))
         pair = self.before * (self.n + 2) + self.tokens
         self.pairs, self.pair_of = np.unique(pair, return_inverse=True)
         left, right = np.divmod(self.pairs, self.n + 2)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingrift.llm.blocks import QUESTION, ask, blocks, bucket_count, settle
-from ratingrift.llm.words import MIX, Words, binary_array, hashes, mixed, ranges
+from ratingrift.llm.words import MIX, Words, binary_array, hashed, mixed, ranges
 from ratingrift.sources.tables import table_path
 
 WINDOW = 13
@@ -41,12 +41,11 @@ class SuperKmers:
     def __init__(self, words: Words, window: int, buckets: int):
         gram = min(GRAM, window)
         starts = np.flatnonzero(words.left() >= window)
-        codes, distinct = words.codes()
         if not len(starts):
             self.first = self.windows = self.which = self.bucket = self.size = self.base = np.zeros(0, np.int64)
             self.packed = binary_array(np.zeros(0, np.uint8), np.zeros(1, np.int64))
             return
-        word = hashes(distinct)[codes]
+        word = words.keys
         grams = word[: len(word) - gram + 1].copy()
         for i in range(1, gram):
             grams = grams * MIX + word[i: len(word) - gram + 1 + i]
@@ -113,13 +112,12 @@ def answers(messages: list[bytes], window: int) -> list[bytes]:
     texts.clear()
     ends = np.flatnonzero((data == 0x20) | (data == 0x0A)) + 1
     last = np.flatnonzero(data[ends - 1] == 0x0A)
-    data[ends - 1] = 0x20
-    codes = binary_array(data, np.append(0, ends)).dictionary_encode().indices.to_numpy().astype(np.int64)
+    keys = hashed(data, np.append(0, ends[:-1]), np.diff(ends, prepend=0) - 1)
     del data, ends
     count = np.diff(last, prepend=-1) - window + 1
     starts = ranges(last + 2 - window - count, count)
     low, high = np.repeat(np.concatenate(lows), count), np.repeat(np.concatenate(highs), count)
-    order, new = sort_windows(codes, starts, window)
+    order, new = sort_windows(keys, starts, window)
     least = np.minimum.reduceat(low[order], np.flatnonzero(new))
     earliest = np.empty_like(low)
     earliest[order] = least[np.cumsum(new) - 1]
@@ -132,24 +130,23 @@ def answers(messages: list[bytes], window: int) -> list[bytes]:
     return out
 
 
-def sort_windows(codes: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+def sort_windows(keys: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """An order that puts equal windows side by side, and where in it a new window begins.
 
-    Windows are sorted by a hash and neighbours then compared word by word. Should two different windows
-    share a hash, all are sorted by their words instead.
+    Windows are sorted by a hash of their words' keys, and neighbours then compared word by word. Should two different
+    windows share a hash, all are sorted by their words instead.
     """
-    word = mixed(codes.astype(np.uint64) + np.uint64(1))
-    key = sliding(word, window, lambda a, b: mixed(a * MIX + b))[starts]
+    key = sliding(keys, window, lambda a, b: mixed(a * MIX + b))[starts]
     order = np.argsort(key)
     key = key[order]
     same = np.flatnonzero(key[1:] == key[:-1])
     new = np.ones(len(order), bool)
     new[same + 1] = False
     a, b = starts[order[same]], starts[order[same + 1]]
-    if any((codes[a + i] != codes[b + i]).any() for i in range(window)):
-        order = np.lexsort([codes[starts + i] for i in reversed(range(window))])
+    if any((keys[a + i] != keys[b + i]).any() for i in range(window)):
+        order = np.lexsort([keys[starts + i] for i in reversed(range(window))])
         at = starts[order]
-        new[1:] = np.any([codes[at[1:] + i] != codes[at[:-1] + i] for i in range(window)], axis=0)
+        new[1:] = np.any([keys[at[1:] + i] != keys[at[:-1] + i] for i in range(window)], axis=0)
     return order, new
 
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
@@ -54,11 +54,40 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(total, dtype=starts.dtype)
 
 
+def hashed(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start on, the same in every process.
+
+    Eight bytes are read at a time, for all starts together.
+    """
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eight = np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))
+    keys = lengths.astype(np.uint64) * MIX
+    live, at, left = slice(None), starts, lengths
+    while len(at):
+        part = eight[at]
+        short = left < 8
+        part[short] &= (np.uint64(1) << (8 * left[short]).astype(np.uint64)) - np.uint64(1)
+        keys[live] = mixed(keys[live] ^ part)
+        more = np.flatnonzero(left > 8)
+        live = more if isinstance(live, slice) else live[more]
+        at, left = at[more] + 8, left[more] - 8
+    return keys
+
+
+def coded(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each key, equal for equal keys, and where each number first occurs."""
+    codes, distinct = pd.factorize(keys)
+    first = np.empty(len(distinct), np.int64)
+    first[codes[::-1]] = np.arange(len(keys) - 1, -1, -1)
+    return codes.astype(np.int64), first
+
+
 class Words:
     """The words of a batch of texts.
 
     ``data`` holds every word with one space behind it, ``starts`` the offset of each word and the
     end, and ``bounds`` each text's first word, so text i has the words bounds[i] .. bounds[i + 1] - 1.
+    Equal words have equal ``keys``; different words share one by chance alone, once in 2 ** 64.
     """
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray, lower: bool = False, gaps: np.ndarray = SPACES):
@@ -68,7 +97,6 @@ class Words:
         gap = gaps[data]
         kept = ~gap
         kept[1:] |= ~gap[:-1]
-        kept[:1] = ~gap[:1]
         self.bounds = np.searchsorted(np.flatnonzero(kept & gap), offsets)
         self.data, gap = data[kept], gap[kept]
         self.data[gap] = 0x20
@@ -81,16 +109,15 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
 
-    def codes(self) -> tuple[np.ndarray, pa.Array]:
-        """A number for each word, equal for equal words, and the distinct words by number."""
-        coded = binary_array(self.data, self.starts).dictionary_encode()
-        return coded.indices.to_numpy().astype(np.int64), coded.dictionary
+    @property
+    def keys(self) -> np.ndarray:
+        return hashed(self.data, self.starts[:-1], np.diff(self.starts) - 1)
 
     def left(self) -> np.ndarray:
         """For each word, how many words of its text begin there or later."""
         return np.repeat(self.bounds[1:], self.counts) - np.arange(len(self))
 
-
-def hashes(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each word, the same in every process."""
-    return np.fromiter(map(xxhash.xxh64_intdigest, words.to_pylist()), np.uint64, len(words))
+    def take(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of some words, a space behind each, and their offsets."""
+        size = self.starts[at + 1] - self.starts[at]
+        return self.data[ranges(self.starts[at], size)], np.append(0, np.cumsum(size))
