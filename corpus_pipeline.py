@@ -6,6 +6,7 @@ Each stage is a function of the session, its predecessor's documents and the fol
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,8 +52,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of ``sf_dir``. Each one's result is written as Parquet and read again by the next."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    folder = scratch_path(spark, f"corpus_{uuid.uuid4().hex}", sf_dir)
     for name, stage in STAGES:
-        path = scratch_path(spark, f"corpus_{name}", sf_dir)
-        stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
+        path = f"{folder}/{name}"
+        stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
