@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratingrift.session import ensure_checkpoint_dir
 from ratingrift.sources.tables import table_path
 
 MIN_DOCUMENTS = 10
@@ -41,7 +42,9 @@ def dropped_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars
     keyed = (line.select("doc_id", "version", "pos", key.alias("key")).where(F.length("key") >= min_chars)
              .select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "doc_id", "version", "pos"))
     document = ["h1", "h2", "doc_id", "version"]
-    placed = keyed.repartitionByRange(*document)
+    ensure_checkpoint_dir(docs.sparkSession)
+    # Written once: both the ranges' bounds and the two passes below read the hashes, not the texts.
+    placed = keyed.checkpoint().repartitionByRange(*document)
     first = F.row_number().over(Window.partitionBy(*document).orderBy("pos")) == 1
     frequent = (placed.select("h1", "h2", first.alias("first")).where("first").groupBy("h1", "h2").count()
                 .where(F.col("count") >= min_documents)
