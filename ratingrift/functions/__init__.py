@@ -11,7 +11,6 @@ from ratingrift.functions.scalar import (
     level_label,
     leverage,
     log_size,
-    normal_p_value,
     normal_p_value_py,
     normalize_ticker,
     parse_decimal,
@@ -30,7 +29,6 @@ __all__ = [
     "level_label",
     "leverage",
     "log_size",
-    "normal_p_value",
     "normal_p_value_py",
     "normalize_ticker",
     "parse_decimal",

@@ -109,33 +109,8 @@ def keyed_uniform_py(tag: str, key: str) -> float:
     return (h + 0.5) / 2.0 ** 52
 
 
-def normal_sf_py(z: float) -> float:
-    """Upper tail of the standard normal distribution."""
-    return 0.5 * math.erfc(z / math.sqrt(2.0))
-
-
 def normal_p_value_py(z: float | None) -> float | None:
     """Two-sided p-value 2 (1 - Phi(|z|))."""
     if z is None or not math.isfinite(z):
         return None if z is None or math.isnan(z) else 0.0
     return math.erfc(abs(z) / math.sqrt(2.0))
-
-
-def _erfc_column(x: Column) -> Column:
-    """erfc(x) for x >= 0 from a Chebyshev fit with fractional error below 1.2e-7.
-
-    Used only where a p-value has to stay a Column over many rows; one-row results
-    are finished on the driver with ``math.erfc``.
-    """
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.5) * x)
-    coeffs = [-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
-              0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277]
-    poly = F.lit(coeffs[-1])
-    for c in reversed(coeffs[:-1]):
-        poly = F.lit(c) + t * poly
-    return t * F.exp(-x * x + poly)
-
-
-def normal_p_value(z) -> Column:
-    """Two-sided normal p-value as a Column expression."""
-    return _erfc_column(F.abs(_col(z)) / F.lit(math.sqrt(2.0)))

@@ -1,14 +1,8 @@
-"""Exact and approximate quantiles that never gather a whole group in one task.
+"""Exact and approximate quantiles that never gather a group's values in one task.
 
-``exact_quantiles`` is a two-pass selection. Pass one is a mergeable sketch
-(``percentile_approx``) that brackets every wanted order statistic by two values L and
-U whose ranks are known to lie close to it. Pass two counts the values below L, the
-copies of L and U, and collects only the values strictly between them, which by the
-sketch's rank guarantee are a small, bounded share of the group (at most about
-10 n / accuracy, and fewer than ``accuracy`` values for small groups). The wanted
-order statistics are then read off the sorted bracket and interpolated linearly at
-position (n - 1) q, the rule of pandas and NumPy. Heavy repeated values cost nothing:
-copies of L and U are counted, not collected.
+``exact_quantiles`` counts each distinct value of a group with a partial aggregate, and running sums of the
+counts over range partitions tell which ranks a value holds. The order statistics next to position
+(n - 1) q are then picked by a partial maximum and interpolated linearly, the rule of pandas and NumPy.
 """
 
 from __future__ import annotations
@@ -16,81 +10,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10000
-
+from ratingrift.operators.positions import prefix_sums
 
-def _bracket_probs(probs: list[float], margin: float) -> list[float]:
-    out = []
-    for q in probs:
-        out += [max(0.0, q - margin), min(1.0, q + margin)]
-    return out
+DEFAULT_ACCURACY = 10000
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float],
-                    accuracy: int = DEFAULT_ACCURACY, broadcast_groups: bool = True) -> DataFrame:
-    """Per group: n (non-null values), min, max and ``q_<i>`` for each wanted probability.
-
-    Groups with no values get n = 0 and null quantiles.
-    """
-    out_groups = list(group_cols)
-    margin = 4.0 / accuracy
-    bprobs = _bracket_probs(probs, margin)
-    v = F.col(value_col)
-    data = df.select(*group_cols, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    stats = data.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
-        F.percentile_approx("_v", bprobs, accuracy).alias("_br"))
-    small = F.col("_n") < F.lit(accuracy)
-    bounds = []
-    for i in range(len(probs)):
-        lo = F.when(small, F.col("_min")).otherwise(F.element_at("_br", 2 * i + 1)).alias(f"_L{i}")
-        hi = F.when(small, F.col("_max")).otherwise(F.element_at("_br", 2 * i + 2)).alias(f"_U{i}")
-        bounds += [lo, hi]
-    stats = stats.select(*group_cols, "_n", "_min", "_max", *bounds)
-    # One stats row per group; groups here are categorical (column names, sectors), so
-    # the table is small and goes to every task. High-cardinality callers opt out.
-    if not group_cols:
-        # One statistics row for the whole table: attach it under a constant key.
-        data, stats, group_cols = data.withColumn("_all", F.lit(0)), stats.withColumn("_all", F.lit(0)), ["_all"]
-        broadcast_groups = True
-    side = F.broadcast(stats) if broadcast_groups else stats
-    joined = data.join(side, group_cols, "inner")
-    aggs = []
-    for i in range(len(probs)):
-        L, U = F.col(f"_L{i}"), F.col(f"_U{i}")
-        aggs += [
-            F.count_if(F.col("_v") < L).alias(f"_lt{i}"),
-            F.count_if(F.col("_v") == L).alias(f"_eqL{i}"),
-            F.count_if((F.col("_v") == U) & (U != L)).alias(f"_eqU{i}"),
-            F.array_sort(F.collect_list(F.when((F.col("_v") > L) & (F.col("_v") < U), F.col("_v"))))
-            .alias(f"_mid{i}"),
-        ]
-    keys = group_cols + ["_n", "_min", "_max"] + [f"_L{i}" for i in range(len(probs))] + \
-        [f"_U{i}" for i in range(len(probs))]
-    resolved = joined.groupBy(*keys).agg(*aggs)
-    outs = []
-    for i, q in enumerate(probs):
-        pos = (F.col("_n") - 1).cast("double") * F.lit(float(q))
-        r_lo = F.floor(pos)
-        r_hi = F.ceil(pos)
-        frac = pos - r_lo
-        a = _value_at_rank(r_lo, i)
-        b = _value_at_rank(r_hi, i)
-        outs.append((a + frac * (b - a)).alias(f"q_{i}"))
-    return resolved.select(*out_groups, F.col("_n").alias("n"), F.col("_min").alias("min"),
-                           F.col("_max").alias("max"), *outs)
-
-
-def _value_at_rank(rank: Column, i: int) -> Column:
-    """The order statistic at a 0-based rank, read from the bracket of probability i."""
-    lt, eq_l, eq_u = F.col(f"_lt{i}"), F.col(f"_eqL{i}"), F.col(f"_eqU{i}")
-    mid = F.col(f"_mid{i}")
-    after_l = lt + eq_l
-    after_mid = after_l + F.size(mid)
-    return (F.when(rank < lt, F.lit(None).cast("double"))
-            .when(rank < after_l, F.col(f"_L{i}"))
-            .when(rank < after_mid, F.element_at(mid, (rank - after_l + 1).cast("int")))
-            .when(rank < after_mid + eq_u, F.col(f"_U{i}")))
+                    num_partitions: int | None = None) -> DataFrame:
+    """Per group with a value: n (non-null values), min, max and ``q_<i>`` for each wanted probability."""
+    keys = group_cols or ["_all"]
+    data = df.select(*(group_cols or [F.lit(0).alias("_all")]), F.col(value_col).cast("double").alias("_v"))
+    counts = data.where(F.col("_v").isNotNull()).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    placed = prefix_sums(counts, keys, ["_v"], "_c", "_before", num_partitions)
+    totals = placed.groupBy(*keys).agg(F.sum("_c").alias("n"), F.min("_v").alias("min"), F.max("_v").alias("max"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_c")), F.col("_v")))
+
+    positions = [(F.col("n") - 1).cast("double") * F.lit(float(q)) for q in probs]
+    picks = [x for i, p in enumerate(positions) for x in (at(F.floor(p)).alias(f"_a{i}"), at(F.ceil(p)).alias(f"_b{i}"))]
+    picked = placed.join(totals, keys).groupBy(*keys, "n", "min", "max").agg(*picks)
+    return picked.select(*group_cols, "n", "min", "max", *(
+        (F.col(f"_a{i}") + (p - F.floor(p)) * (F.col(f"_b{i}") - F.col(f"_a{i}"))).alias(f"q_{i}")
+        for i, p in enumerate(positions)))
 
 
 def long_values(df: DataFrame, cols: list[str], name_col: str = "column",

@@ -25,10 +25,14 @@ FOREST_PARAMS = dict(numTrees=500, maxDepth=8, minInstancesPerNode=3, featureSub
 BOOSTING_PARAMS = dict(maxIter=400, stepSize=0.05, maxDepth=4, subsamplingRate=0.8,
                        featureSubsetStrategy="0.8", lossType="squared", seed=42, checkpointInterval=25)
 
-# Rows per training partition. Tree learners run several small jobs per level or
-# round, so a modest input is packed into few partitions (few tasks per job) while a
-# large one keeps one partition per this many rows.
-ROWS_PER_PARTITION = 200_000
+# Training partitions, whatever the number of rows: MLlib seeds its row sampling by partition, so the same rows
+# give the same trees. Set the session's value to a few times the cluster's cores for large tables.
+PARTITIONS_KEY, PARTITIONS = "ratingrift.trees.partitions", 8
+
+
+def training_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(PARTITIONS_KEY, str(PARTITIONS)))
+
 
 MAX_BINS = 64
 # Budget for the split statistics gathered per pass (MLlib's default). A forest of
@@ -59,8 +63,7 @@ def out_of_fold(design: DataFrame, x_cols: list[str], y: str, estimator_factory,
                 folds: list[int], key: str = "ticker", parallel: int = 5) -> DataFrame:
     """Per outer fold: fit on the other folds, predict the fold; one row per firm."""
     data = assemble(design.select(key, "fold", y, *x_cols), x_cols, y)
-    rows = design.count()
-    parts = max(1, -(-rows // ROWS_PER_PARTITION))
+    parts = training_partitions(design)
 
     def run(f: int) -> DataFrame:
         train = data.where(F.col("fold") != f).repartition(parts)
@@ -78,5 +81,5 @@ def out_of_fold(design: DataFrame, x_cols: list[str], y: str, estimator_factory,
 
 def refit(design: DataFrame, x_cols: list[str], y: str, estimator_factory):
     """The ensemble trained on every firm."""
-    parts = max(1, -(-design.count() // ROWS_PER_PARTITION))
+    parts = training_partitions(design)
     return estimator_factory().fit(assemble(design.select(y, *x_cols), x_cols, y).repartition(parts))

@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingrift.functions import normalize_ticker
 from ratingrift.plans.study import study
 from ratingrift.session import scratch_path
 from ratingrift.sources import universe as uni_src
@@ -59,12 +60,12 @@ def ingest_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Requested, rated, failed, rated-but-unlisted and fundamentals-covered ticker counts."""
     t = Tables(spark, root)
     uni = uni_src.universe(t.constituents).select("ticker", F.lit(True).alias("listed"))
-    rated = rated_tickers(t.rating_payloads).select("ticker", F.lit(True).alias("rated"))
     cap = _latest_fundamentals(t.fundamental_payloads).select(
         "ticker", F.col("market_cap").isNotNull().alias("has_cap"))
-    target = _latest_ratings(t.rating_payloads).select(
-        "ticker", F.col("esg_total").isNotNull().alias("has_target"))
-    both = (uni.join(rated, "ticker", "full").join(cap, "ticker", "left").join(target, "ticker", "left"))
+    # One row for each rated ticker, so the payloads are read once.
+    rated = _latest_ratings(t.rating_payloads).select(
+        "ticker", F.lit(True).alias("rated"), F.col("esg_total").isNotNull().alias("has_target"))
+    both = uni.join(rated, "ticker", "full").join(cap, "ticker", "left")
     listed = F.coalesce("listed", F.lit(False))
     is_rated = F.coalesce("rated", F.lit(False))
     agg = both.agg(
@@ -103,7 +104,7 @@ def select_source(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     provider = _latest_ratings(t.rating_payloads)
     cols = ["ticker", "esg_total", "esg_env", "esg_soc", "esg_gov", "controversy", "esg_performance_label"]
-    if not provider.isEmpty():
+    if not t.rating_payloads.where(normalize_ticker("ticker").isNotNull()).isEmpty():
         return provider.select(*cols, F.lit("provider").alias("source"))
     vendor = vendor_src.latest_vendor_ratings(t.vendor_files, t.constituents)
     if vendor.isEmpty():

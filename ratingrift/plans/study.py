@@ -29,7 +29,7 @@ from ratingrift.plans.master import build_master
 from ratingrift.session import ensure_checkpoint_dir
 from ratingrift.sources.fundamentals import latest_fundamentals
 from ratingrift.sources.ratings import latest_ratings
-from ratingrift.sources.tables import Tables
+from ratingrift.sources.tables import Tables, input_version
 from ratingrift.sources.universe import universe
 
 TARGET = "esg_total"
@@ -268,15 +268,15 @@ class Study:
         return self.scored.select(*cols)
 
 
-_STUDIES: dict[tuple[str, str], Study] = {}
+_STUDIES: dict[tuple[str, str], tuple[str, Study]] = {}
 
 
 def study(spark: SparkSession, root: str) -> Study:
-    """The study of ``root`` for this Spark application, built once and reused."""
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _STUDIES:
-        _STUDIES[key] = Study(spark, root)
-    return _STUDIES[key]
+    """The study of ``root`` for this Spark application, reused until a file of its input tables changes."""
+    key, version = (spark.sparkContext.applicationId, root), input_version(spark, root)
+    if key not in _STUDIES or _STUDIES[key][0] != version:
+        _STUDIES[key] = version, Study(spark, root)
+    return _STUDIES[key][1]
 
 
 def forget_studies(spark: SparkSession) -> None:

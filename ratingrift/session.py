@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
+import hashlib
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +25,7 @@ def build_session(master: str | None = None, app_name: str = "ratingrift",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -35,24 +35,38 @@ def build_session(master: str | None = None, app_name: str = "ratingrift",
     return builder.getOrCreate()
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the cluster's shared checkpoint folder; create a private one only when none is set."""
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that driver and executors share: the configured checkpoint folder, else one for temporary
+    files on the session's default file system."""
     sc = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
+    if configured:
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
-        return current
-    configured = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="ratingrift-ckpt-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+        # Spark keeps an application's checkpoints in a folder of their own inside the one it was given.
+        return current.rstrip("/").rpartition("/")[0]
+    fs = sc._jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration())
+    return fs.makeQualified(sc._jvm.org.apache.hadoop.fs.Path("/tmp/ratingrift")).toString()
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The application's checkpoint folder, set from ``shared_dir`` if none is set yet."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+    return sc.getCheckpointDir()
+
+
+def _tag(root: str) -> str:
+    return hashlib.md5(root.encode("utf-8")).hexdigest()[:12]
 
 
 def scratch_path(spark: SparkSession, name: str, root: str = "") -> str:
-    """A folder under the shared checkpoint area for tables a job writes for itself,
-    separate per application, job name and input folder."""
-    import hashlib
+    """A shared folder for tables a job writes for itself, separate per application, job name and input folder."""
+    return f"{shared_dir(spark)}/tables/{spark.sparkContext.applicationId}/{_tag(root)}/{name}"
+
 
-    base = ensure_checkpoint_dir(spark)
-    tag = hashlib.md5(root.encode("utf-8")).hexdigest()[:12]
-    return os.path.join(base, "tables", f"{spark.sparkContext.applicationId}", tag, name)
+def state_path(spark: SparkSession, name: str, root: str) -> str:
+    """A shared folder for a stream's table and progress: the same in every application, so that a later one goes on."""
+    return f"{shared_dir(spark)}/streams/{_tag(root)}/{name}"

@@ -50,7 +50,8 @@ def failure_reason(status_col="http_status", body_col="body") -> F.Column:
 def _typed(text: F.Column, dtype: str) -> F.Column:
     value = parse_number(text)
     if dtype == "bigint":
-        return F.when(F.abs(value) < F.lit(9.2e18), value.cast("bigint"))
+        # Text that is an integer keeps all its digits; a double has only 53 bits for them.
+        return F.coalesce(text.try_cast("bigint"), value.try_cast("bigint"))
     return value
 
 

@@ -41,7 +41,7 @@ def coerce_rating(df: DataFrame) -> DataFrame:
     """Text to numbers: scores as doubles, controversy truncated to an integer."""
     cols = [F.col("ticker")]
     cols += [parse_number(c).alias(c) for c in SCORE_COLUMNS]
-    cols.append(parse_number("controversy").cast("int").alias("controversy"))
+    cols.append(parse_number("controversy").try_cast("int").alias("controversy"))
     cols.append(strip_edges("esg_performance_label").alias("esg_performance_label"))
     cols += [F.col("payload_id"), F.col("fetched_at")]
     return df.select(*cols)

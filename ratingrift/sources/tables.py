@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
+def input_version(spark: SparkSession, root: str) -> str:
+    """Changes whenever a file of an input table is added, removed or replaced."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for name in sorted(TABLES):
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True) if fs.exists(path) else None
+        while files is not None and files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.md5("\n".join(sorted(found)).encode("utf-8")).hexdigest()
+
+
 class Tables:
     """Lazy accessors for the study's inputs under one folder."""
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,19 +45,31 @@ def sector_counts(constituents: DataFrame) -> DataFrame:
             .orderBy(F.desc("firms"), "sector"))
 
 
-# Named entities decoded in cell text, in the order they are replaced; '&amp;' comes
-# last so that an escaped entity such as '&amp;lt;' decodes only once.
-_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#34;", '"'), ("&#39;", "'"),
-             ("&apos;", "'"), ("&nbsp;", " "), ("&#160;", " "), ("&amp;", "&")]
+_ENTITY = r"(?s)^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);(.*)$"
+
+
+def decode_entities(c) -> F.Column:
+    """Character references to characters, each once: named ones of HTML 4, decimal and hexadecimal. Others stay."""
+    names = F.create_map(*(F.lit(x) for name, code in [*name2codepoint.items(), ("apos", 39)] for x in (name, chr(code))))
+
+    def decoded(part: F.Column) -> F.Column:
+        name, rest = F.regexp_extract(part, _ENTITY, 1), F.regexp_extract(part, _ENTITY, 2)
+        code = (F.when(name.rlike("^#[xX]"), F.conv(F.substring(name, 3, 8), 16, 10))
+                .when(name.startswith("#"), F.substring(name, 2, 8))).try_cast("int")
+        valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        char = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise(F.try_element_at(names, name))
+        return F.when((name != "") & char.isNotNull(), F.concat(char, rest)).otherwise(F.concat(F.lit("&"), part))
+
+    parts = F.split(c, "&", -1)
+    return F.when(F.contains(c, F.lit("&")), F.concat(parts[0], F.array_join(
+        F.transform(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))), decoded), ""))).otherwise(c)
 
 
 def html_cell_text(c) -> F.Column:
-    """Cell markup to text: <br> as a space, other tags removed, entities decoded, trimmed."""
+    """Cell markup to text: <br> as a space, other tags removed, character references decoded, trimmed."""
     text = F.regexp_replace(c, r"(?i)<br\s*/?>", " ")
     text = F.regexp_replace(text, r"<[^>]*>", "")
-    for entity, char in _ENTITIES:
-        text = F.replace(text, F.lit(entity), F.lit(char))
-    return strip_edges(text)
+    return strip_edges(F.replace(decode_entities(text), F.lit("\u00a0"), F.lit(" ")))
 
 
 _TABLE = r"(?is)<table\b[^>]*>(.*?)</table>"
@@ -81,7 +95,7 @@ def universe_from_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
     rows = tbl.select("page_id", "url", F.regexp_extract_all("tbl", F.lit(_ROW), 1).alias("rows"))
     header = F.filter("rows", lambda r: r.rlike(r"(?is)<th\b"))
     body = F.filter("rows", lambda r: r.rlike(r"(?is)<td\b"))
-    heads = F.transform(F.regexp_extract_all(F.element_at(header, 1), F.lit(_HEAD_CELL), 1),
+    heads = F.transform(F.regexp_extract_all(F.get(header, F.lit(0)), F.lit(_HEAD_CELL), 1),
                         lambda h: html_cell_text(h))
     per_page = rows.select("page_id", "url", heads.alias("heads"), body.alias("body"))
     exploded = per_page.select("page_id", "url", "heads",

@@ -93,7 +93,7 @@ def parsed_lines(files: DataFrame) -> DataFrame:
         "file_id", "file_name", "delivered_at", "line_no", "line", status.alias("status"),
         normalize_ticker(F.when(key_idx > 0, F.try_element_at("fields", key_idx))).alias("ticker"),
         *[parse_number(_field(c)).alias(c) for c in REQUIRED_SCORES],
-        parse_number(_field("controversy")).cast("int").alias("controversy"),
+        parse_number(_field("controversy")).try_cast("int").alias("controversy"),
     )
 
 

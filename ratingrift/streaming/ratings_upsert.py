@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ratingrift.functions import normalize_ticker
 from ratingrift.schemas import RATING_PAYLOADS
-from ratingrift.session import scratch_path
+from ratingrift.session import state_path
 from ratingrift.sources.ratings import RATING_COLUMNS, RATING_KEYS, coerce_rating
 from ratingrift.streaming.log_table import PartialLog, run_to_end, table_stream
 
@@ -63,7 +63,7 @@ def read_ratings_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def rating_stream_upsert(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Stream the rating payloads of ``root`` into the keyed ratings table; return the table."""
-    work = work_dir or scratch_path(spark, "rating_stream", root)
+    work = work_dir or state_path(spark, "rating_stream", root)
     table_dir, checkpoint = os.path.join(work, "table"), os.path.join(work, "checkpoint")
     start_rating_upsert(spark, table_stream(spark, root, "rating_payloads", RATING_PAYLOADS), table_dir, checkpoint)
     return read_ratings_table(spark, table_dir)

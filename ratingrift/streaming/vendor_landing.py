@@ -1,9 +1,9 @@
 """Incremental landing of vendor score files.
 
-Each batch drops files already applied by an earlier batch, validates and parses the
-rest as the batch reader does, writes rejected files and skipped lines to quarantine,
-records the applied file ids and writes the per-ticker latest accepted line as a
-partial row. The table is the per-ticker maximum by (delivered_at, file_id, line_no).
+A file's lines may arrive in several batches, and its header after some of them. Headers are kept; lines whose
+header has not arrived wait for it. Every other line is parsed as the batch reader does: unusable ones go to
+quarantine, and the latest accepted line per ticker becomes a partial row. The table is the per-ticker
+maximum by (delivered_at, file_id, line_no), so lines that arrive twice change nothing.
 """
 
 from __future__ import annotations
@@ -12,10 +12,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from ratingrift.schemas import VENDOR_FILES
-from ratingrift.session import scratch_path
+from ratingrift.session import state_path
 from ratingrift.sources import vendor as vendor_src
 from ratingrift.sources.tables import Tables
 from ratingrift.sources.universe import universe
@@ -25,9 +24,6 @@ _ORDER = ["delivered_at", "file_id", "line_no"]
 _VALUES = vendor_src.REQUIRED_SCORES + ["controversy"]
 LANDED_COLUMNS = ["ticker", "esg_total", "esg_env", "esg_soc", "esg_gov", "controversy", "file_id", "line_no"]
 
-_APPLIED = StructType([StructField("file_id", LongType())])
-
-
 def partial_vendor(lines: DataFrame, uni: DataFrame) -> DataFrame:
     scores = vendor_src.vendor_scores(lines).join(uni.select("ticker"), "ticker", "left_semi")
     return scores.groupBy("ticker").agg(F.max(F.struct(*_ORDER, *_VALUES)).alias("w"))
@@ -41,18 +37,22 @@ def resolve_vendor(partials: DataFrame) -> DataFrame:
 
 def vendor_file_landing(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Land the vendor files of ``root`` incrementally; return the keyed score table."""
-    work = work_dir or scratch_path(spark, "vendor_landing", root)
-    table = PartialLog(os.path.join(work, "table"))
-    quarantine = PartialLog(os.path.join(work, "quarantine"))
-    applied = PartialLog(os.path.join(work, "applied_files"))
+    work = work_dir or state_path(spark, "vendor_landing", root)
+    table, quarantine, headers, waiting = (PartialLog(os.path.join(work, name))
+                                           for name in ("table", "quarantine", "headers", "waiting"))
     uni = universe(Tables(spark, root).constituents)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        done = applied.read(spark, _APPLIED).where(F.col("batch") < batch_id).select("file_id")
-        fresh = batch.join(done, "file_id", "left_anti")
-        quarantine.write(vendor_src.quarantine(fresh), batch_id)
-        table.write(partial_vendor(fresh, uni), batch_id)
-        applied.write(fresh.select("file_id").distinct(), batch_id)
+        new = batch.where(F.col("line_no") == 1)
+        headers.write(new, batch_id)
+        known = headers.read(spark, VENDOR_FILES).where(F.col("batch") <= batch_id).drop("batch").dropDuplicates(["file_id"])
+        body = batch.where(F.col("line_no") > 1)
+        waiting.write(body.join(known, "file_id", "left_anti"), batch_id)
+        earlier = waiting.read(spark, VENDOR_FILES).where(F.col("batch") < batch_id).drop("batch")
+        ready = body.unionByName(earlier.join(new, "file_id", "left_semi"))
+        lines = known.join(ready, "file_id", "left_semi").unionByName(ready.join(known, "file_id", "left_semi"))
+        quarantine.write(vendor_src.quarantine(lines), batch_id)
+        table.write(partial_vendor(lines, uni), batch_id)
 
     source = table_stream(spark, root, "vendor_files", VENDOR_FILES)
     run_to_end(source.writeStream.foreachBatch(land), os.path.join(work, "checkpoint"))

@@ -1,10 +1,9 @@
-import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from ratingrift.functions import (
-    clip, keyed_uniform, keyed_uniform_py, level_label, leverage, normal_p_value, normalize_ticker, parse_number,
+    clip, keyed_uniform, keyed_uniform_py, level_label, leverage, normalize_ticker, parse_number,
 )
 
 
@@ -45,10 +44,3 @@ def test_keyed_uniform_matches_python(spark):
         assert r["u"] == pytest.approx(keyed_uniform_py("42", r["k"]), abs=0)
     h = int(round(keyed_uniform_py("42", "MMM") * 2 ** 52 - 0.5))
     assert h == 1242210717002307
-
-
-def test_normal_p_value_column(spark):
-    got = one(spark, normal_p_value(F.col("z")), [(0.0,), (1.959964,), (-3.0,)], "z double")
-    assert got[0] == pytest.approx(1.0, abs=1e-6)
-    assert got[1] == pytest.approx(0.05, abs=1e-6)
-    assert got[2] == pytest.approx(math.erfc(3 / math.sqrt(2)), abs=1e-6)

@@ -10,15 +10,15 @@ def _expected(values, q):
     return float(np.quantile(v, q)) if len(v) else None
 
 
-@pytest.mark.parametrize("accuracy", [10000, 20])
-def test_exact_quantiles_match_numpy(spark, accuracy):
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_exact_quantiles_match_numpy(spark, partitions):
     rng = np.random.default_rng(7)
     groups = {"a": list(rng.normal(size=500)), "b": [1.0, 2.0, 4.0, 9.0, None],
               "ties": [3.0] * 300 + [1.0] * 5 + list(rng.normal(size=40)), "one": [5.0]}
     rows = [(g, None if v is None else float(v)) for g, vals in groups.items() for v in vals]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.2, 0.25, 0.5, 0.75, 0.8, 1.0]
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, accuracy=accuracy).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, num_partitions=partitions).collect()}
     for g, vals in groups.items():
         for i, q in enumerate(probs):
             assert got[g][f"q_{i}"] == pytest.approx(_expected(vals, q), rel=1e-12, abs=1e-12), (g, q)

@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from ratingrift.plans import ingest_jobs
-from ratingrift.streaming import fundamentals_upsert, ratings_upsert
+from ratingrift.sources import vendor
+from ratingrift.streaming import fundamentals_upsert, ratings_upsert, vendor_landing
 
 
 def _rows(df):
@@ -64,3 +65,31 @@ def test_fundamentals_stream_matches_batch(spark, sf001):
     exp = ingest_jobs.latest_fundamentals(spark, sf001)
     assert _rows(got) == _rows(exp.select(*got.columns))
     shutil.rmtree(work)
+
+
+def test_streams_read_tables_written_as_folders(spark, sf001, workdir):
+    root = os.path.join(workdir, "root")
+    for name in ("rating_payloads", "fundamental_payloads", "vendor_files", "constituents"):
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).repartition(3).write.parquet(os.path.join(root, f"{name}.parquet"))
+    for stream, batch in ((ratings_upsert.rating_stream_upsert, ingest_jobs.latest_ratings),
+                          (fundamentals_upsert.fundamentals_stream_upsert, ingest_jobs.latest_fundamentals)):
+        got = stream(spark, root, os.path.join(workdir, stream.__name__))
+        assert got.count() > 100
+        assert _rows(got) == _rows(batch(spark, root).select(*got.columns))
+
+
+def test_vendor_files_split_over_arrivals(spark, sf001, workdir):
+    # Every file's lines arrive in two parts with a restart between them; some headers come last.
+    root = os.path.join(workdir, "root")
+    os.makedirs(root)
+    shutil.copy(os.path.join(sf001, "constituents.parquet"), root)
+    lines = pq.read_table(os.path.join(sf001, "vendor_files.parquet")).to_pandas()
+    late = (lines.line_no % 2 == 0) ^ ((lines.line_no == 1) & (lines.file_id % 4 == 2))
+    for part, rows in enumerate((lines[~late], lines[late])):
+        rows.to_parquet(os.path.join(root, f"vendor_files_{part}.parquet"), index=False, coerce_timestamps="us")
+        got = vendor_landing.vendor_file_landing(spark, root, os.path.join(workdir, "work"))
+        first = got.count() if not part else first
+    exp = vendor.latest_vendor_ratings(spark.read.parquet(os.path.join(sf001, "vendor_files.parquet")),
+                                       spark.read.parquet(os.path.join(sf001, "constituents.parquet")))
+    assert 0 < first < got.count()
+    assert _rows(got) == _rows(exp.select(*got.columns))
