@@ -1,9 +1,9 @@
 """Attributions of fitted models.
 
-Linear attributions are column arithmetic on standardised inputs. Tree attributions
-use the path-dependent TreeSHAP recursion (Lundberg et al.) over the fitted trees,
-which are small and fixed by the model's parameters; rows stream through
-``mapInPandas`` in Arrow batches, so the work is spread over all partitions.
+Linear attributions are column arithmetic on standardised inputs. Tree attributions are
+path-dependent Shapley values over the fitted trees, which are small and fixed by the model's
+parameters; rows stream through ``mapInPandas`` in Arrow batches, and each leaf is worked out
+once for a whole batch.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 
 def linear_shap(df: DataFrame, key: str, x_cols: list[str], names: list[str], coef_std: np.ndarray,
-                mean: np.ndarray, sd: np.ndarray) -> DataFrame:
+                mean: np.ndarray, sd: np.ndarray, keep: list[str] | None = None) -> DataFrame:
     """shap_j = coef_j * (z_j - mean z_j), z standardised by the all-row mean and population sd.
 
     With the all-row mean the background mean of z is zero, so shap_j = coef_j * z_j.
@@ -24,7 +24,8 @@ def linear_shap(df: DataFrame, key: str, x_cols: list[str], names: list[str], co
     for j, (c, name) in enumerate(zip(x_cols, names)):
         z = (F.col(c) - F.lit(float(mean[j]))) / F.lit(float(sd[j]))
         entries.append(F.struct(F.lit(name).alias("feature"), (F.lit(float(coef_std[j])) * z).alias("shap")))
-    return df.select(key, F.explode(F.array(*entries)).alias("e")).select(key, "e.feature", "e.shap")
+    kept = [key, *(keep or [])]
+    return df.select(*kept, F.explode(F.array(*entries)).alias("e")).select(*kept, "e.feature", "e.shap")
 
 
 def mean_abs_importance(attr: DataFrame) -> DataFrame:
@@ -86,87 +87,75 @@ def tree_arrays(model) -> list[dict]:
     return out
 
 
-def _tree_shap_row(x: np.ndarray, tree: dict, phi: np.ndarray) -> None:
-    """Path-dependent TreeSHAP for one row and one tree (Lundberg, Erion and Lee, 2018)."""
-    feat, thr, left, right = tree["feature"], tree["threshold"], tree["left"], tree["right"]
-    value, cover, w = tree["value"], tree["cover"], tree["weight"]
-
-    def extend(path, pz, po, pi):
-        path = [list(p) for p in path]
-        path.append([pi, pz, po, 1.0 if not path else 0.0])
-        ln = len(path) - 1
-        for i in range(ln - 1, -1, -1):
-            path[i + 1][3] += po * path[i][3] * (i + 1) / (ln + 1)
-            path[i][3] = pz * path[i][3] * (ln - i) / (ln + 1)
-        return path
-
-    def unwind(path, i):
-        path = [list(p) for p in path]
-        ln = len(path) - 1
-        po, pz = path[i][2], path[i][1]
-        n = path[ln][3]
-        for j in range(ln - 1, -1, -1):
-            if po != 0:
-                t = path[j][3]
-                path[j][3] = n * (ln + 1) / ((j + 1) * po)
-                n = t - path[j][3] * pz * (ln - j) / (ln + 1)
-            else:
-                path[j][3] = path[j][3] * (ln + 1) / (pz * (ln - j))
-        for j in range(i, ln):
-            path[j][0], path[j][1], path[j][2] = path[j + 1][0], path[j + 1][1], path[j + 1][2]
-        return path[:ln]
-
-    def unwound_sum(path, i):
-        ln = len(path) - 1
-        po, pz = path[i][2], path[i][1]
-        total = 0.0
-        n = path[ln][3]
-        for j in range(ln - 1, -1, -1):
-            if po != 0:
-                t = n * (ln + 1) / ((j + 1) * po)
-                total += t
-                n = path[j][3] - t * pz * (ln - j) / (ln + 1)
-            else:
-                total += path[j][3] / pz / ((ln - j) / (ln + 1))
-        return total
-
-    def recurse(j, path, pz, po, pi):
-        path = extend(path, pz, po, pi)
-        if left[j] < 0:
-            for i in range(1, len(path)):
-                phi[path[i][0]] += w * unwound_sum(path, i) * (path[i][2] - path[i][1]) * value[j]
-            return
-        f = feat[j]
-        hot, cold = (left[j], right[j]) if x[f] <= thr[j] else (right[j], left[j])
-        iz, io = 1.0, 1.0
-        k = next((i for i in range(1, len(path)) if path[i][0] == f), None)
-        if k is not None:
-            iz, io = path[k][1], path[k][2]
-            path = unwind(path, k)
-        recurse(hot, path, iz * cover[hot] / cover[j], io, f)
-        recurse(cold, path, iz * cover[cold] / cover[j], 0.0, f)
-
-    recurse(0, [], 1.0, 1.0, -1)
-
-
-def tree_shap_frame(df: DataFrame, key: str, x_cols: list[str], names: list[str], trees: list[dict]) -> DataFrame:
-    """Per row and feature: path-dependent TreeSHAP of the ensemble, as long rows."""
-    spark = df.sparkSession
-    bc = spark.sparkContext.broadcast(trees)
-    p = len(x_cols)
+def _leaf_table(value: float, shares: list[float]) -> np.ndarray:
+    """Shapley values of a leaf's features for each pattern of them that can hold, by (feature, pattern).
+
+    With the features of S known, a leaf adds its value times, for each feature on its path, 1 or 0 (known: the row
+    meets all its splits or not) or the share of training rows that went the leaf's way (unknown). A feature's Shapley
+    value is then an integral over 0..1 of the others' product, each a mix of both cases. The product is a polynomial,
+    so a few Gauss-Legendre points give the integral exactly.
+    """
+    d = len(shares)
+    nodes, weights = np.polynomial.legendre.leggauss(d // 2 + 1)
+    known = (nodes + 1) / 2
+    holds = (np.arange(1 << d) >> np.arange(d)[:, None] & 1).astype(float)
+    share = np.array(shares)[:, None]
+    mix = known[:, None, None] * holds + (1 - known)[:, None, None] * share
+    others = np.einsum("q,qp,qip->ip", weights / 2, mix.prod(1), 1 / mix)
+    return value * (holds - share) * others
+
+
+def tree_shap(x: np.ndarray, trees: list[dict]) -> np.ndarray:
+    """Path-dependent Shapley values by (feature, row) of an ensemble's predictions for the rows of ``x``.
+
+    Each leaf is visited once for all rows. On the way there, bit i of a row's pattern tells whether it meets all the
+    splits on the path's i-th feature, and the pattern picks the row's values from the leaf's table. A table has two to
+    the power of the path's features entries, so trees should be at most some 15 splits deep.
+    """
+    columns = np.ascontiguousarray(x.T)
+    phi = np.zeros(columns.shape)
+    for tree in trees:
+        todo = [(0, [], [], np.zeros(x.shape[0], np.int64))]
+        while todo:
+            node, features, shares, pattern = todo.pop()
+            if tree["left"][node] < 0:
+                if features:
+                    for f, values in zip(features, _leaf_table(tree["weight"] * tree["value"][node], shares)):
+                        phi[f] += values.take(pattern)
+                continue
+            feature = int(tree["feature"][node])
+            goes_left = columns[feature] <= tree["threshold"][node]
+            for child, met in ((tree["left"][node], goes_left), (tree["right"][node], ~goes_left)):
+                share = tree["cover"][child] / tree["cover"][node]
+                if feature in features:
+                    i = features.index(feature)
+                    after = shares[:i] + [shares[i] * share] + shares[i + 1:]
+                    todo.append((child, features, after, np.where(met, pattern, pattern & ~(1 << i))))
+                else:
+                    todo.append((child, features + [feature], shares + [share], pattern | met.astype(np.int64) << len(features)))
+    return phi
+
+
+def base_value(trees: list[dict]) -> float:
+    """The ensemble's prediction when no feature is known: its leaves' mean, weighted by training rows."""
+    leaves = [t["left"] < 0 for t in trees]
+    return float(sum(t["weight"] * np.average(t["value"][at], weights=t["cover"][at]) for t, at in zip(trees, leaves)))
+
+
+def tree_shap_frame(df: DataFrame, key: str, x_cols: list[str], names: list[str], trees: list[dict],
+                    prediction: str | None = None) -> DataFrame:
+    """Per row and feature: the feature's Shapley value in the ensemble's prediction (key, feature, shap), as long rows.
+
+    A column that holds the prediction is handed through.
+    """
+    bc = df.sparkSession.sparkContext.broadcast(trees)
+    kept = [key] + ([prediction] if prediction else [])
 
     def run(batches):
-        ts = bc.value
         for pdf in batches:
-            xs = pdf[x_cols].to_numpy(dtype=float)
-            keys, feats, vals = [], [], []
-            for r in range(xs.shape[0]):
-                phi = np.zeros(p)
-                for t in ts:
-                    _tree_shap_row(xs[r], t, phi)
-                keys += [pdf[key].iloc[r]] * p
-                feats += names
-                vals += list(phi)
-            yield pd.DataFrame({key: keys, "feature": feats, "shap": vals})
-
-    return df.select(key, *x_cols).mapInPandas(run, f"{key} string, feature string, shap double")
+            phi = tree_shap(pdf[x_cols].to_numpy(dtype=float), bc.value)
+            rows = {c: np.repeat(pdf[c].to_numpy(), len(names)) for c in kept}
+            yield pd.DataFrame({**rows, "feature": names * len(pdf), "shap": phi.T.ravel()})
+
+    schema = f"{key} string, " + (f"{prediction} double, " if prediction else "") + "feature string, shap double"
+    return df.select(*kept, *x_cols).mapInPandas(run, schema)

@@ -19,6 +19,17 @@ def build_master(ratings: DataFrame, fundamentals: DataFrame, uni: DataFrame) ->
     rated = ratings.where(F.col("esg_total").isNotNull())
     joined = (rated.join(fundamentals, "ticker", "inner")
               .join(uni.select("ticker", "sector", "company"), "ticker", "left"))
+    return with_master_columns(joined)
+
+
+def unrated_firms(ratings: DataFrame, fundamentals: DataFrame, uni: DataFrame) -> DataFrame:
+    """Universe firms that have fundamentals but no total rating, with the master table's columns."""
+    joined = (uni.select("ticker", "sector", "company").join(fundamentals, "ticker", "inner")
+              .join(ratings, "ticker", "left").where(F.col("esg_total").isNull()))
+    return with_master_columns(joined)
+
+
+def with_master_columns(joined: DataFrame) -> DataFrame:
     derived = {
         "profit_margin": clip(F.col("profit_margin"), -1.0, 1.0),
         "log_market_cap": log_size(F.col("market_cap")),

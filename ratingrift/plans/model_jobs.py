@@ -12,6 +12,8 @@ from ratingrift.operators import explain, linear, validation
 from ratingrift.operators.correlation import pearson_matrix as _pearson
 from ratingrift.operators.correlation import spearman_matrix as _spearman
 from ratingrift.plans.study import MODEL_ORDER, TARGET, study
+from ratingrift.session import scratch_path
+from ratingrift.sources.files import write_table
 
 
 def model_features(spark: SparkSession, root: str) -> DataFrame:
@@ -46,9 +48,7 @@ def ridge_cv_alphas(spark: SparkSession, root: str) -> DataFrame:
 
 def ridge_oof_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Pooled out-of-fold R2, RMSE and MAE of the cross-validated ridge."""
-    s = study(spark, root)
-    preds = s.design.select("ticker", TARGET).join(s.ridge_oof, "ticker")
-    return validation.regression_metrics(preds, TARGET, "pred_ridge", "ridge")
+    return validation.regression_metrics(study(spark, root).ridge_design, TARGET, "pred_ridge", "ridge")
 
 
 def random_forest_oof(spark: SparkSession, root: str) -> DataFrame:
@@ -89,6 +89,11 @@ def ridge_coefficients(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, coef double, alpha double")
 
 
+def unrated_firm_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """The rating to expect of each universe firm that has fundamentals but no provider rating, from the refitted ridge."""
+    return study(spark, root).unrated_predictions()
+
+
 def linear_shap(spark: SparkSession, root: str) -> DataFrame:
     """Per firm and feature attribution of the refitted ridge prediction."""
     s = study(spark, root)
@@ -107,21 +112,26 @@ def top_features(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
     return explain.top_k(shap_importance(spark, root), k)
 
 
+def best_model_attributions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The winning model refitted on all firms, explained firm by firm and feature by feature.
+
+    base_value, the prediction when no feature is known, and a firm's shap values add up to its prediction. The
+    features' mean absolute attributions are written as a table, largest first.
+    """
+    found = study(spark, root).attributions
+    write_table(explain.mean_abs_importance(found), out_dir or scratch_path(spark, "best_model_importance", root))
+    return found
+
+
 def tree_shap(spark: SparkSession, root: str) -> DataFrame:
     """Path-dependent attributions of the refitted winning tree ensemble.
 
     When the linear model wins, no tree ensemble is explained and the table is empty.
     """
-    from ratingrift.operators import trees
     s = study(spark, root)
-    name, _ = s.best_model
-    schema = "ticker string, model string, feature string, shap double"
-    if name not in ("random_forest", "boosted_trees"):
-        return spark.createDataFrame([], schema)
-    factory = trees.forest if name == "random_forest" else trees.boosted
-    model = trees.refit(s.design, s.x_cols, TARGET, factory)
-    attr = explain.tree_shap_frame(s.design, "ticker", s.x_cols, s.feature_names, explain.tree_arrays(model))
-    return attr.select("ticker", F.lit(name).alias("model"), "feature", "shap")
+    if s.best_model[0] == "ridge":
+        return spark.createDataFrame([], "ticker string, model string, feature string, shap double")
+    return s.attributions.select("ticker", "model", "feature", "shap")
 
 
 def permutation_test(spark: SparkSession, root: str, reps: int = 200) -> DataFrame:

@@ -25,7 +25,7 @@ from ratingrift.operators.prepare import (
     dummy_names,
 )
 from ratingrift.operators.quantiles import exact_quantiles
-from ratingrift.plans.master import build_master
+from ratingrift.plans.master import build_master, unrated_firms
 from ratingrift.session import ensure_checkpoint_dir
 from ratingrift.sources.fundamentals import latest_fundamentals
 from ratingrift.sources.ratings import latest_ratings
@@ -108,17 +108,20 @@ class Study:
     def feature_names(self) -> list[str]:
         return MODEL_FEATURES + dummy_names(self.sectors)
 
+    def features(self) -> list:
+        """Model inputs ``_x0..`` of rows with the master table's columns: imputed fundamentals and sector dummies."""
+        med = self.model_medians
+        xs = [F.coalesce(F.col(c).cast("double"), F.lit(med[c])) for c in MODEL_FEATURES]
+        return [x.alias(f"_x{i}") for i, x in enumerate(xs + dummy_columns("sector", self.sectors))]
+
     @cached_property
     def design(self) -> DataFrame:
         """Wide design: ticker, identity, target, folds and features ``_x0..`` (imputed)."""
-        med = self.model_medians
-        xs = [F.coalesce(F.col(c).cast("double"), F.lit(med[c])) for c in MODEL_FEATURES]
-        xs += dummy_columns("sector", self.sectors)
         raw_null = [F.col(c).isNull().alias(f"_n{i}") for i, c in enumerate(MODEL_FEATURES)]
         df = self.master.select(
             "ticker", "company", "sector", F.col(TARGET).cast("double").alias(TARGET),
             F.coalesce(F.col("beta"), F.lit(1.0)).alias("beta_or_one"),
-            *fold_columns(), *[x.alias(f"_x{i}") for i, x in enumerate(xs)], *raw_null)
+            *fold_columns(), *self.features(), *raw_null)
         return freeze(df)
 
     @property
@@ -164,21 +167,25 @@ class Study:
         return float(m[0, -1] / m[0, 0])
 
     @cached_property
-    def ridge_oof(self) -> DataFrame:
+    def ridge_design(self) -> DataFrame:
+        """The design with each firm's out-of-fold ridge prediction and the penalty behind it."""
         res = self.ridge_folds
         alpha = None
         for r in res:
             cond = F.col("fold") == F.lit(r.fold)
             alpha = F.when(cond, F.lit(r.alpha)) if alpha is None else alpha.when(cond, F.lit(r.alpha))
         pred = linear.per_fold_prediction(res, "fold", self.scaled_x())
-        return self.design.select("ticker", "fold", alpha.alias("alpha"), pred.alias("pred_ridge"))
+        return self.design.select("*", alpha.alias("alpha"), pred.alias("pred_ridge"))
+
+    @property
+    def ridge_oof(self) -> DataFrame:
+        return self.ridge_design.select("ticker", "fold", "alpha", "pred_ridge")
 
     # ---- scored table ----------------------------------------------------------------
     @cached_property
     def scored(self) -> DataFrame:
         """Out-of-fold inconsistency with z-score and quintile, plus imputed features."""
-        base = self.design.join(self.ridge_oof.select("ticker", "pred_ridge"), "ticker", "inner")
-        base = base.withColumn("inconsistency", F.col(TARGET) - F.col("pred_ridge"))
+        base = self.ridge_design.withColumn("inconsistency", F.col(TARGET) - F.col("pred_ridge"))
         st = base.agg(F.avg("inconsistency").alias("m"), F.stddev_samp("inconsistency").alias("s"))
         edges = exact_quantiles(base, [], "inconsistency", [0.2, 0.4, 0.6, 0.8]).collect()
         m_s = st.collect()[0]
@@ -234,7 +241,7 @@ class Study:
         self.fit_ensembles()
         y = self.design.select("ticker", TARGET)
         parts = [
-            regression_metrics(y.join(self.ridge_oof, "ticker"), TARGET, "pred_ridge", "ridge"),
+            regression_metrics(self.ridge_design, TARGET, "pred_ridge", "ridge"),
             regression_metrics(y.join(self.forest_oof, "ticker"), TARGET, "pred_random_forest",
                                "random_forest"),
             regression_metrics(y.join(self.boosted_oof, "ticker"), TARGET, "pred_boosted_trees",
@@ -256,12 +263,37 @@ class Study:
     @cached_property
     def prediction_table(self) -> DataFrame:
         best = self.best_model[0]
-        preds = (self.design.select("ticker", "company", "sector", TARGET)
-                 .join(self.ridge_oof.select("ticker", "pred_ridge"), "ticker", "left")
+        preds = (self.ridge_design.select("ticker", "company", "sector", TARGET, "pred_ridge")
                  .join(self.forest_oof.select("ticker", "pred_random_forest"), "ticker", "left")
                  .join(self.boosted_oof.select("ticker", "pred_boosted_trees"), "ticker", "left"))
         return freeze(preds.withColumn("best_pred", F.col(f"pred_{best}")))
 
+    @cached_property
+    def attributions(self) -> DataFrame:
+        """The winning model, refitted on all firms, with each feature's part in each firm's prediction."""
+        from ratingrift.operators import explain, trees
+        name, _ = self.best_model
+        if name == "random_forest" or name == "boosted_trees":
+            model = trees.refit(self.design, self.x_cols, TARGET, trees.forest if name == "random_forest" else trees.boosted)
+            arrays = explain.tree_arrays(model)
+            predicted = model.transform(trees.assemble(self.design, self.x_cols, None)).withColumnRenamed("_pred", "prediction")
+            found = explain.tree_shap_frame(predicted, "ticker", self.x_cols, self.feature_names, arrays, "prediction")
+            base = explain.base_value(arrays)
+        else:
+            fit, (mean, sd) = self.ridge_all, self.all_firm_moments
+            predicted = self.design.withColumn("prediction", linear.linear_prediction(fit.intercept, fit.beta, self.scaled_x()))
+            found = explain.linear_shap(predicted, "ticker", self.x_cols, self.feature_names, fit.coef_std, mean, sd, ["prediction"])
+            base = self.cv_cells_total_mean_y
+        return freeze(found.select("ticker", "feature", F.lit(name).alias("model"), "shap",
+                                   F.lit(base).alias("base_value"), "prediction"))
+
+    def unrated_predictions(self) -> DataFrame:
+        """What the ridge refitted on all rated firms predicts for firms with fundamentals but no rating."""
+        firms = unrated_firms(self.ratings, self.fundamentals, self.universe)
+        predicted = linear.linear_prediction(self.ridge_all.intercept, self.ridge_all.beta, self.scaled_x())
+        return firms.select("ticker", "company", "sector", *self.features()).select(
+            "ticker", "company", "sector", predicted.alias("esg_predicted"))
+
     def scored_public(self) -> DataFrame:
         cols = ["ticker", "company", "sector", TARGET, "best_pred", "inconsistency", "inconsistency_z",
                 "inconsistency_quintile", "quintile_label"] + MODEL_FEATURES

@@ -133,7 +133,16 @@ def master(root):
     f = latest_fundamentals(root)
     m = r.join(f.drop(columns=["fetched_at"]), how="inner", rsuffix="_f")
     u = universe(root)
-    m = m.join(u[["sector", "company"]], how="left")
+    return derived(m.join(u[["sector", "company"]], how="left"))
+
+
+def unrated(root):
+    m = universe(root)[["sector", "company"]].join(latest_fundamentals(root).drop(columns=["fetched_at"]), how="inner")
+    m = m.join(latest_ratings(root).drop(columns=["fetched_at"]), how="left", rsuffix="_r")
+    return derived(m[m["esg_total"].isna()].copy())
+
+
+def derived(m):
     pm = m["profit_margin"].astype(float)
     m["profit_margin"] = pm.clip(-1, 1)
     mc = m["market_cap"].astype(float)

@@ -1,9 +1,10 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 import brute
 from ratingrift.plans import exploratory, model_jobs
-from ratingrift.plans.study import study
+from ratingrift.plans.study import Study, study
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +50,54 @@ def test_nested_ridge_cv_matches_naive_loops(spark, sf001, expected):
         assert (alphas[f]["n_train"], alphas[f]["n_test"]) == (ntr, nte)
 
 
+def test_ridge_metrics_match_numpy(spark, sf001, expected):
+    X, y, fold, inner = brute.design(expected)
+    pred, _ = brute.nested_cv(X, y, fold, inner)
+    got = model_jobs.ridge_oof_metrics(spark, sf001).first()
+    assert got["r2"] == pytest.approx(brute.r2(y, pred), rel=1e-7)
+    assert got["rmse"] == pytest.approx(np.sqrt(np.mean((y - pred) ** 2)), rel=1e-7)
+    assert got["mae"] == pytest.approx(np.mean(np.abs(y - pred)), rel=1e-7)
+
+
+def test_extreme_residuals_match_numpy(spark, sf001, expected):
+    pred, _ = brute.baseline(expected)
+    gap = (expected["esg_total"].astype(float) - pred).rename("gap").rename_axis("ticker").reset_index()
+    rows = exploratory.extreme_residuals(spark, sf001).collect()
+    for side, rising in (("over", False), ("under", True)):
+        want = gap.sort_values(["gap", "ticker"], ascending=[rising, True]).head(10)
+        got = sorted((r["rank"], r["ticker"], r["inconsistency_proxy"]) for r in rows if r["side"] == side)
+        assert [t for _, t, _ in got] == list(want["ticker"])
+        assert [g for _, _, g in got] == pytest.approx(list(want["gap"]), rel=1e-8)
+
+
+def test_unrated_firms_get_the_refitted_ridge(spark, sf001, expected):
+    X, y, _, _ = brute.design(expected)
+    alpha = model_jobs.ridge_coefficients(spark, sf001).first()["alpha"]
+    mu, sd = X.mean(), X.std(ddof=0).replace(0, 1)
+    c, b = brute.ridge_fit(((X - mu) / sd).to_numpy(), y, alpha)
+    firms = brute.unrated(sf001)
+    new = {n: firms[n].astype(float).fillna(brute.median0(expected[n])) for n in brute.MODEL}
+    new |= {n: (firms["sector"] == n[4:]).astype(float) for n in X.columns if n.startswith("sec_")}
+    want = dict(zip(firms.index, c + ((pd.DataFrame(new)[X.columns] - mu) / sd).to_numpy() @ b))
+    got = {r["ticker"]: r["esg_predicted"] for r in model_jobs.unrated_firm_predictions(spark, sf001).collect()}
+    assert want and got == pytest.approx(want, rel=1e-7)
+
+
+@pytest.mark.parametrize("winner", ["ridge", "random_forest", "boosted_trees"])
+def test_attributions_explain_the_winner(spark, sf001, monkeypatch, winner):
+    from ratingrift.operators import trees
+    monkeypatch.setitem(trees.FOREST_PARAMS, "numTrees", 5)
+    monkeypatch.setitem(trees.BOOSTING_PARAMS, "maxIter", 5)
+    s = Study(spark, sf001)
+    s.best_model = winner, 0.5
+    rows = s.attributions.toPandas()
+    assert set(rows["model"]) == {winner} and rows["base_value"].nunique() == 1
+    assert set(rows.groupby("ticker").size()) == {len(s.feature_names)}
+    firms = rows.groupby("ticker").agg({"shap": "sum", "base_value": "first", "prediction": "first"})
+    np.testing.assert_allclose(firms["shap"] + firms["base_value"], firms["prediction"], rtol=1e-6)
+    assert firms["prediction"].nunique() > 5
+
+
 def test_linear_shap_adds_up(spark, sf001, expected):
     X, y, fold, inner = brute.design(expected)
     coefs = {r["feature"]: r for r in model_jobs.ridge_coefficients(spark, sf001).collect()}

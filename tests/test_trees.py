@@ -51,8 +51,7 @@ def test_tree_shap_adds_up_to_prediction(spark, factory):
     d = _design(spark)
     model = trees.refit(d, xs, "y", factory)
     arrays = explain.tree_arrays(model)
-    base = sum(t["weight"] * float(np.dot(t["cover"][_leaves(t)], t["value"][_leaves(t)]) /
-                                   t["cover"][_leaves(t)].sum()) for t in arrays)
+    base = explain.base_value(arrays)
     attr = explain.tree_shap_frame(d, "ticker", xs, xs, arrays).groupBy("ticker").sum("shap").toPandas()
     pred = model.transform(trees.assemble(d, xs, "y")).select("ticker", "_pred").toPandas()
     both = attr.merge(pred, on="ticker")
@@ -60,5 +59,31 @@ def test_tree_shap_adds_up_to_prediction(spark, factory):
     np.testing.assert_allclose(both["sum(shap)"] + base, both["_pred"], rtol=1e-6, atol=1e-6)
 
 
-def _leaves(t):
-    return t["left"] < 0
+def _known(tree, node, x, known):
+    """A tree's value for a row of which only some features are known: unknown splits average both ways."""
+    if tree["left"][node] < 0:
+        return tree["value"][node]
+    ways = tree["left"][node], tree["right"][node]
+    if tree["feature"][node] in known:
+        return _known(tree, ways[int(x[tree["feature"][node]] > tree["threshold"][node])], x, known)
+    return sum(_known(tree, w, x, known) * tree["cover"][w] for w in ways) / tree["cover"][node]
+
+
+def test_tree_shap_is_the_mean_gain_over_all_orders(spark):
+    from itertools import permutations
+
+    from ratingrift.operators import explain
+    xs = ["_x0", "_x1", "_x2"]
+    d = _design(spark)
+    arrays = explain.tree_arrays(trees.refit(d, xs, "y", lambda: trees.forest(numTrees=3, maxDepth=5)))
+    x = np.array(d.select(*xs).limit(12).collect(), float)
+    want = np.zeros((3, len(x)))
+    orders = list(permutations(range(3)))
+    for i, row in enumerate(x):
+        for order in orders:
+            for k, feature in enumerate(order):
+                for t in arrays:
+                    gain = _known(t, 0, row, order[: k + 1]) - _known(t, 0, row, order[:k])
+                    want[feature, i] += t["weight"] * gain / len(orders)
+    np.testing.assert_allclose(explain.tree_shap(x, arrays), want, rtol=1e-9, atol=1e-9)
+    assert explain.tree_shap(x[:0], arrays).shape == (3, 0)
