@@ -168,14 +168,17 @@ class Study:
 
     @cached_property
     def ridge_design(self) -> DataFrame:
-        """The design with each firm's out-of-fold ridge prediction and the penalty behind it."""
+        """The design with each firm's out-of-fold ridge prediction and the penalty behind it.
+
+        Written once: the prediction is one long expression, which would slow the planning of all that builds on it.
+        """
         res = self.ridge_folds
         alpha = None
         for r in res:
             cond = F.col("fold") == F.lit(r.fold)
             alpha = F.when(cond, F.lit(r.alpha)) if alpha is None else alpha.when(cond, F.lit(r.alpha))
         pred = linear.per_fold_prediction(res, "fold", self.scaled_x())
-        return self.design.select("*", alpha.alias("alpha"), pred.alias("pred_ridge"))
+        return freeze(self.design.select("*", alpha.alias("alpha"), pred.alias("pred_ridge")))
 
     @property
     def ridge_oof(self) -> DataFrame:
