@@ -170,7 +170,8 @@ class Study:
     def ridge_design(self) -> DataFrame:
         """The design with each firm's out-of-fold ridge prediction and the penalty behind it.
 
-        Written once: the prediction is one long expression, which would slow the planning of all that builds on it.
+        Written once, without the constraints that Spark derives from it: the prediction is one long expression, and
+        carrying it along takes minutes in the planning of all that builds on it.
         """
         res = self.ridge_folds
         alpha = None
@@ -178,7 +179,13 @@ class Study:
             cond = F.col("fold") == F.lit(r.fold)
             alpha = F.when(cond, F.lit(r.alpha)) if alpha is None else alpha.when(cond, F.lit(r.alpha))
         pred = linear.per_fold_prediction(res, "fold", self.scaled_x())
-        return freeze(self.design.select("*", alpha.alias("alpha"), pred.alias("pred_ridge")))
+        conf, key = self.spark.conf, "spark.sql.constraintPropagation.enabled"
+        before = conf.get(key)
+        conf.set(key, "false")
+        try:
+            return freeze(self.design.select("*", alpha.alias("alpha"), pred.alias("pred_ridge")))
+        finally:
+            conf.set(key, before)
 
     @property
     def ridge_oof(self) -> DataFrame:
