@@ -16,17 +16,12 @@ from pyspark.sql import functions as F
 from ratingrift.operators import profile
 from ratingrift.operators.correlation import pearson_matrix as _pearson
 from ratingrift.operators.correlation import spearman_matrix as _spearman
-from ratingrift.operators.baseline import baseline_ridge
-from ratingrift.plans.master import build_master as _build_master
 from ratingrift.plans.master import write_keyed_table
-from ratingrift.plans.study import TARGET, study
+from ratingrift.plans.study import TARGET, VendorStudy, study
 from ratingrift.schemas import MASTER_COLUMNS
 from ratingrift.session import scratch_path
 from ratingrift.sources import vendor as vendor_src
-from ratingrift.sources.fundamentals import latest_fundamentals
 from ratingrift.sources.ratings import LATEST_RATINGS_SQL
-from ratingrift.sources.tables import Tables
-from ratingrift.sources.universe import universe
 
 log = logging.getLogger(__name__)
 
@@ -170,31 +165,27 @@ def exploratory_run(spark: SparkSession, root: str, out_dir: str | None = None)
     return scores
 
 
-def vendor_master(spark: SparkSession, root: str) -> DataFrame:
-    """Master table with vendor-file ratings: latest delivered line per ticker, joined to
-    the latest fundamentals, with the derived columns of the provider master."""
-    t = Tables(spark, root)
-    vend = vendor_src.latest_vendor_ratings(t.vendor_files, t.constituents).select(
-        "ticker", "esg_total", "esg_env", "esg_soc", "esg_gov", "controversy")
-    return _build_master(vend, latest_fundamentals(t.fundamental_payloads), universe(t.constituents))
+def _vendor_run(vendor: VendorStudy, out: str) -> DataFrame:
+    vendor_src.validate_files(vendor.files).write.mode("overwrite").parquet(os.path.join(out, "validation"))
+    vendor_src.quarantine(vendor.files).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    write_keyed_table(vendor.master, os.path.join(out, "master"))
+    write_keyed_table(vendor.baseline_scores, os.path.join(out, "inconsistency_scores"))
+    return vendor.baseline_scores
 
 
 def vendor_csv_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Whole first stage with vendor CSV files as the rating source.
+    """Whole first stage with the stored vendor files as the rating source.
 
     Validates every file, quarantines rejected files and bad lines, writes the master
     and score tables keyed by ticker and returns the scores.
     """
-    from ratingrift.plans.study import freeze
-    t = Tables(spark, root)
-    out = out_dir or scratch_path(spark, "vendor_run", root)
-    vendor_src.validate_files(t.vendor_files).write.mode("overwrite").parquet(os.path.join(out, "validation"))
-    vendor_src.quarantine(t.vendor_files).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    master = freeze(vendor_master(spark, root))
-    write_keyed_table(master, os.path.join(out, "master"))
-    scores = baseline_ridge(master, TARGET).scores
-    write_keyed_table(scores, os.path.join(out, "inconsistency_scores"))
-    return scores
+    return _vendor_run(VendorStudy(spark, root), out_dir or scratch_path(spark, "vendor_run", root))
+
+
+def vendor_path_run(spark: SparkSession, root: str, path: str, out_dir: str | None = None) -> DataFrame:
+    """As ``vendor_csv_run``, with the CSV file or folder of CSV files at ``path`` as the rating source."""
+    vendor = VendorStudy(spark, root, vendor_src.path_lines(spark, path))
+    return _vendor_run(vendor, out_dir or scratch_path(spark, "vendor_path_run", root))
 
 
 # Master-table members as SQL: tickers with a total score in their latest rating and at

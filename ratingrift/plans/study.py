@@ -31,6 +31,7 @@ from ratingrift.sources.fundamentals import latest_fundamentals
 from ratingrift.sources.ratings import latest_ratings
 from ratingrift.sources.tables import Tables, input_version
 from ratingrift.sources.universe import universe
+from ratingrift.sources.vendor import REQUIRED_SCORES, latest_vendor_ratings
 
 TARGET = "esg_total"
 
@@ -310,6 +311,22 @@ class Study:
         return self.scored.select(*cols)
 
 
+class VendorStudy(Study):
+    """The same study with the scores of vendor files in place of the provider's.
+
+    ``files`` holds their lines; by default, these are the stored ones of the input folder.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, files: DataFrame | None = None):
+        super().__init__(spark, root)
+        self.files = self.tables.vendor_files if files is None else files
+
+    @property
+    def ratings(self) -> DataFrame:
+        return latest_vendor_ratings(self.files, self.tables.constituents).select(
+            "ticker", *REQUIRED_SCORES, "controversy")
+
+
 _STUDIES: dict[tuple[str, str], tuple[str, Study]] = {}
 
 

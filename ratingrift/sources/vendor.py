@@ -7,10 +7,11 @@ expression, so the whole parse stays in native expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingrift.functions import normalize_ticker, parse_number, strip_edges
+from ratingrift.session import ensure_checkpoint_dir
 from ratingrift.sources.universe import universe
 
 # Accepted names of the key column, in order of preference.
@@ -25,6 +26,33 @@ VENDOR_RATING_COLUMNS = ["file_id", "line_no", "ticker", "esg_total", "esg_env",
                          "esg_gov", "controversy", "sector", "company"]
 
 
+def path_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of one CSV file, or of all files below a folder, numbered from 1 in each file.
+
+    Every line of text is one record. Folders named ``file_id=<number>`` and ``delivered_at=<microseconds since 1970>``
+    tell a file's number and delivery; without them, the number is a hash of its path and the delivery is its
+    modification time. A file of no bytes has no lines. Large files are read in blocks, so no task holds a whole one.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    if not text.inputFiles():
+        raise FileNotFoundError(f"no file in {path}")
+    ensure_checkpoint_dir(spark)
+    # Rows of a block are numbered in their order. They are written once, so that both uses below see the same blocks.
+    rows = text.select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line")).checkpoint()
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (rows.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first"))
+              .select("file_name", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift")))
+    number = F.regexp_extract("file_name", "/file_id=(-?[0-9]+)/", 1).try_cast("bigint")
+    delivered = F.regexp_extract("file_name", "/delivered_at=(-?[0-9]+)/", 1).try_cast("bigint")
+    return rows.join(blocks, ["file_name", "block"]).select(
+        F.coalesce(number, F.xxhash64("file_name")).alias("file_id"), "file_name",
+        F.coalesce(F.timestamp_micros(delivered), "modified").alias("delivered_at"),
+        (F.col("row") + F.col("shift")).alias("line_no"), "line")
+
+
 def split_csv_line(line) -> F.Column:
     """Fields of one CSV line; quoted fields lose their quotes and '""' becomes '"'."""
     raw = F.split(line, _FIELD_SPLIT, -1)
