@@ -135,18 +135,24 @@ def ridge_path(m_fit: np.ndarray, p: int, alphas: list[float], sd: np.ndarray):
     return intercepts, betas, coef_std
 
 
+def target_spread(m: np.ndarray, p: int) -> float:
+    """Squared deviations of the target from its mean, summed; 0 if all targets are the same."""
+    total = m[p + 1, p + 1]
+    sst = total - m[0, p + 1] ** 2 / m[0, 0]
+    return float(sst) if sst > 1e-12 * max(1.0, abs(total)) else 0.0
+
+
 def held_out_r2(m_test: np.ndarray, p: int, intercepts: np.ndarray, betas: np.ndarray) -> np.ndarray:
     """R2 on a held-out set for each fit; SST about the held-out mean.
 
     A held-out set with no spread scores 1 when predicted exactly and 0 otherwise.
     """
-    n = m_test[0, 0]
     k = betas.shape[1]
     g = np.vstack([-intercepts[None, :], -betas, np.ones((1, k))])
     sse = np.einsum("ik,ij,jk->k", g, m_test, g)
-    sst = m_test[p + 1, p + 1] - m_test[0, p + 1] ** 2 / n
+    sst = target_spread(m_test, p)
     sse = np.clip(sse, 0.0, None)
-    if sst <= 1e-12 * max(1.0, abs(m_test[p + 1, p + 1])):
+    if sst == 0.0:
         return np.where(sse <= 1e-12, 1.0, 0.0)
     return 1.0 - sse / sst
 
@@ -171,7 +177,10 @@ def _sum(cells: dict, keys) -> np.ndarray | None:
 
 def select_alpha(cells: dict, train_keys: list, p: int, alphas: list[float], sd: np.ndarray,
                  inner_of) -> tuple[int, float]:
-    """Index of the best penalty by mean inner R2 (ties to the smaller) and its score."""
+    """Index of the best penalty by mean inner R2 (ties to the smaller) and its score.
+
+    Inner folds without two distinct targets say nothing about a penalty and are left out.
+    """
     inner_ids = sorted({inner_of(k) for k in train_keys})
     scores = []
     for j in inner_ids:
@@ -179,7 +188,7 @@ def select_alpha(cells: dict, train_keys: list, p: int, alphas: list[float], sd:
         fit_keys = [k for k in train_keys if inner_of(k) != j]
         m_test = _sum(cells, test_keys)
         m_fit = _sum(cells, fit_keys)
-        if m_test is None or m_fit is None or m_test[0, 0] < 1 or m_fit[0, 0] < 1:
+        if m_test is None or m_fit is None or m_test[0, 0] < 1 or m_fit[0, 0] < 1 or not target_spread(m_test, p):
             continue
         c, b, _ = ridge_path(m_fit, p, alphas, sd)
         scores.append(held_out_r2(m_test, p, c, b))

@@ -70,6 +70,18 @@ def latest_ratings(payloads: DataFrame) -> DataFrame:
     return coerce_rating(latest).select(*RATING_COLUMNS)
 
 
+def monthly_totals(payloads: DataFrame) -> DataFrame:
+    """Per normalised ticker and month (YYYYMM of the response time, UTC), the total score of the month's latest response.
+
+    Null if that response has none: earlier responses don't fill in.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / F.lit(86_400_000_000)).cast("int"))
+    responses = payload_rows(payloads).where(F.col("ticker").isNotNull() & F.col("fetched_at").isNotNull()).select(
+        "ticker", (F.year(day) * 100 + F.month(day)).alias("rating_month"), "fetched_at", "payload_id", "esg_total")
+    latest = responses.groupBy("ticker", "rating_month").agg(F.max(F.struct("fetched_at", "payload_id", "esg_total")).alias("w"))
+    return latest.select("ticker", "rating_month", parse_number("w.esg_total").alias("esg_total"))
+
+
 def rating_drift(payloads: DataFrame) -> DataFrame:
     """Per ticker, the first and the latest response that carries a total score, and the
     change between them.
