@@ -52,10 +52,9 @@ def prefix_sums(df: DataFrame, part_cols: list[str], order_cols: list[str],
     off_df = spark.createDataFrame(offsets, StructType(fields))
     local = (Window.partitionBy("_pid", *part_cols).orderBy(*order_cols)
              .rowsBetween(Window.unboundedPreceding, -1))
-    # The offsets table has one row per (partition, group) pair present: bounded by the
-    # partition count plus the group count, so it is broadcast.
+    # The offsets table has at most one row per partition and one per group. Spark broadcasts it if it is small.
     out = (staged.withColumn("_local", F.coalesce(F.sum("_w").over(local), F.lit(0.0)))
-           .join(F.broadcast(off_df), ["_pid", *part_cols], "inner")
+           .join(off_df, ["_pid", *part_cols], "inner")
            .withColumn(out_col, F.col("_off") + F.col("_local"))
            .drop("_w", "_pid", "_off", "_local"))
     return out
@@ -74,9 +73,14 @@ def average_ranks(df: DataFrame, part_cols: list[str], value_col: str, out_col:
 
     Values are first counted per (group, value) with a map-side combine, so repeated
     values cost one row; positions of the distinct values come from ``prefix_sums``.
+    Values so frequent that a task would get more than its share of rows don't travel by
+    key: there are at most as many of them as tasks, so their ranks are broadcast.
     """
     counts = df.groupBy(*part_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
     ranked = prefix_sums(counts, part_cols, [value_col], "_c", "_b", num_partitions)
-    ranked = ranked.select(*part_cols, value_col,
-                           (F.col("_b") + (F.col("_c") + F.lit(1.0)) / F.lit(2.0)).alias(out_col))
-    return df.join(ranked, [*part_cols, value_col], "inner")
+    rank = (F.col("_b") + (F.col("_c") + F.lit(1.0)) / F.lit(2.0)).alias(out_col)
+    share = (ranked.agg(F.sum("_c")).first()[0] or 0) / _partitions(df, num_partitions)
+    keys = [*part_cols, value_col]
+    frequent, others = (ranked.where(which).select(*keys, rank) for which in (F.col("_c") > share, F.col("_c") <= share))
+    return (df.join(F.broadcast(frequent), keys).unionByName(
+        df.join(F.broadcast(frequent.select(*keys)), keys, "left_anti").join(others, keys)))

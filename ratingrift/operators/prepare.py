@@ -23,6 +23,9 @@ PROFILE_COLUMNS = ["log_market_cap", "controversy", "debt_equity", "roa", "profi
 
 DUMMY_PREFIX = "sec_"
 
+# Most values a categorical model input may have.
+MAX_LEVELS = 1000
+
 
 def column_medians(df: DataFrame, cols: list[str], empty_fill: float = 0.0) -> dict[str, float]:
     """Exact median of each column over its non-null values; ``empty_fill`` if it has none."""
@@ -38,8 +41,13 @@ def impute_median(df: DataFrame, cols: list[str], medians: dict[str, float]) ->
 
 
 def category_levels(df: DataFrame, col: str) -> list[str]:
-    """Sorted distinct non-null values of a categorical column (a small, bounded set)."""
-    rows = df.where(F.col(col).isNotNull()).select(col).distinct().collect()
+    """Sorted distinct non-null values of a categorical column.
+
+    Each becomes a model column, so a column with more than ``MAX_LEVELS`` values is refused.
+    """
+    rows = df.where(F.col(col).isNotNull()).select(col).distinct().limit(MAX_LEVELS + 1).collect()
+    if len(rows) > MAX_LEVELS:
+        raise ValueError(f"{col} has more than {MAX_LEVELS} distinct values, too many for one model column each")
     return sorted(r[0] for r in rows)
 
 

@@ -162,7 +162,7 @@ def box_stats(df: DataFrame, group: str, col: str) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     lo_f = F.col("q1") - 1.5 * iqr
     hi_f = F.col("q3") + 1.5 * iqr
-    joined = rows.join(F.broadcast(q), group)
+    joined = rows.join(q, group)
     out = joined.groupBy(group, "n", "q1", "median", "q3").agg(
         F.min(F.when(F.col("_v") >= lo_f, F.col("_v"))).alias("lower_whisker"),
         F.max(F.when(F.col("_v") <= hi_f, F.col("_v"))).alias("upper_whisker"),
@@ -197,9 +197,8 @@ def trend_fit(df: DataFrame, xs: list[str], y: str, group: str) -> DataFrame:
 def group_density(df: DataFrame, cols: list[str], group: str, grid: int = 200) -> DataFrame:
     """Per group and column: Gaussian kernel density on an even grid, Scott bandwidth.
 
-    h = s * n^(-1/5) with the sample sd s; the grid spans min - 3h .. max + 3h. Only
-    the per-group statistics are broadcast; every (value, grid point) term is summed in
-    a grouped aggregate, which combines map-side.
+    h = s * n^(-1/5) with the sample sd s; the grid spans min - 3h .. max + 3h. Every
+    (value, grid point) term is summed in a grouped aggregate, which combines map-side.
     """
     long = long_values(df.where(F.col(group).isNotNull()), cols, keep=[group]).where(F.col("value").isNotNull())
     stats = long.groupBy("column", group).agg(
@@ -213,7 +212,7 @@ def group_density(df: DataFrame, cols: list[str], group: str, grid: int = 200) -
                           F.explode(F.sequence(F.lit(1), F.lit(grid))).alias("k"),
                           start.alias("_start"), step.alias("_step")) \
         .withColumn("x", F.col("_start") + (F.col("k") - 1) * F.col("_step"))
-    joined = long.join(F.broadcast(points.select("column", group, "n", "h", "k", "x")), ["column", group])
+    joined = long.join(points.select("column", group, "n", "h", "k", "x"), ["column", group])
     u = (F.col("x") - F.col("value")) / F.col("h")
     kern = F.exp(-u * u / 2.0) / (F.col("h") * F.lit(math.sqrt(2.0 * math.pi)))
     dens = joined.groupBy("column", group, "k", "x", "n").agg(F.sum(kern).alias("_s"))
