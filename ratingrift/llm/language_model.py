@@ -1,17 +1,20 @@
-"""Scores of texts under a word-pair language model of the corpus.
+"""Scores of texts under a word-triple language model of the corpus.
 
-The model is a backoff automaton. Reading a word leads to that word's state. A state has an arc for each
-word that followed it in the training texts, and a failure arc to the root, which knows every word. With
-c(h) occurrences of word h and c(h, w) of the pair, an arc carries
+The model is a backoff automaton. Reading a word leads to the state of the last two words, or of the last one if
+the training texts never go on after these two. A state has an arc for each word that followed it in the training
+texts, and a failure arc: from two words to the last of them, and from one word to the root, which knows every
+word. With c(h) occurrences of a state's words h, c(h, w) of those with w behind them, and P(w | h') the probability
+of w in the state to which h fails, an arc carries
 
-    log10 of (c(h, w) + s(h) * P(w)) / (c(h) + s(h)),    s(h) = strength * c(h) ** GROWTH,
+    log10 of (c(h, w) + s(h) * P(w | h')) / (c(h) + s(h)),    s(h) = strength * c(h) ** GROWTH,
 
 the failure arc log10 of s(h) / (c(h) + s(h)), and the root log10 of P(w), the smoothed share of the word
-among all. So each state's probabilities add up to one. The strength is fitted to the counts: with it the
-model expects as many unseen pairs as Good and Turing's estimate, the share of pairs that occur once.
+among all. So each state's probabilities add up to one. One strength for single words and one for pairs are fitted
+to the counts: with them the model expects as many unseen pairs and triples as Good and Turing's estimate, the
+share of those that occur once.
 
-Pair counts grow with the corpus, so no task holds the whole model: blocks of documents ask hash buckets
-for the counts of the words and pairs that they hold, and build that part of the automaton.
+The counts grow with the corpus, so no task holds the whole model: blocks of documents ask hash buckets
+for the counts of the words, pairs and triples that they hold, and build that part of the automaton.
 """
 
 from __future__ import annotations
@@ -35,10 +38,13 @@ HELD_OUT = 1
 UNSEEN = 0.5
 START, END = np.uint64(0x5354), np.uint64(0x454E)
 BINS = 64
+#: What a key counts, in its last two bits. A pair with a text's end in it is no state, since nothing follows it.
+WORD, PAIR, TRIPLE, LAST_PAIR = range(4)
+KIND = np.uint64(3)
 
 
-class Pairs:
-    """Tokens of a block's texts (words, then one end each), and its distinct words and pairs."""
+class Grams:
+    """Tokens of a block's texts (words, then one end each), and its distinct words, pairs and triples."""
 
     def __init__(self, table: pa.Table):
         words = Words(table.column("text"), lower=True)
@@ -52,15 +58,24 @@ class Pairs:
         inner = np.ones(len(self.tokens), bool)
         inner[ends] = False
         self.tokens[inner] = codes
-        self.before = np.append(self.n + 1, self.tokens[:-1])[: len(self.tokens)]
-        self.before[self.bounds[:-1]] = self.n + 1
-        key = mixed(np.concatenate([keys[first], [END, START]]))
-        pair = self.before * (self.n + 2) + self.tokens
-        self.pairs, self.pair_of = np.unique(pair, return_inverse=True)
-        left, right = np.divmod(self.pairs, self.n + 2)
-        even = ~np.uint64(1)
-        # The last bit tells words (0) from pairs (1).
-        keys = np.concatenate([key & even, mixed(key[left] * MIX + key[right]) | np.uint64(1)])
+        before = np.append(self.n + 1, self.tokens[:-1])[: len(self.tokens)]
+        before[self.bounds[:-1]] = self.n + 1
+        size = self.n + 2
+        self.pairs, self.pair_of = np.unique(before * size + self.tokens, return_inverse=True)
+        # A text's first token ends no triple.
+        self.later = np.ones(len(self.tokens), bool)
+        self.later[self.bounds[:-1]] = False
+        self.later = np.flatnonzero(self.later)
+        self.triples, at, self.triple_of = np.unique(self.pair_of[self.later - 1] * size + self.tokens[self.later],
+                                                     return_index=True, return_inverse=True)
+        #: The pairs that each triple begins and ends with.
+        self.head, self.tail = self.pair_of[self.later[at] - 1], self.pair_of[self.later[at]]
+        word = mixed(np.concatenate([keys[first], [END, START]]))
+        left, right = np.divmod(self.pairs, size)
+        pair = mixed(word[left] * MIX + word[right])
+        triple = mixed(pair[self.head] * MIX + word[self.triples % size])
+        kinds = [np.full(size, WORD), np.where(right == self.n, LAST_PAIR, PAIR), np.full(len(triple), TRIPLE)]
+        keys = np.concatenate([word, pair, triple]) & ~KIND | np.concatenate(kinds).astype(np.uint64)
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
 
@@ -68,7 +83,8 @@ class Pairs:
         """How often each key occurs in training texts; START counts those texts."""
         weight = np.repeat(~held_out, np.diff(self.bounds))
         count = np.concatenate([np.bincount(self.tokens[weight], minlength=self.n + 2),
-                                np.bincount(self.pair_of[weight], minlength=len(self.pairs))])
+                                np.bincount(self.pair_of[weight], minlength=len(self.pairs)),
+                                np.bincount(self.triple_of[weight[self.later]], minlength=len(self.triples))])
         count[self.n + 1] = (~held_out).sum()
         return count[self.order]
 
@@ -95,7 +111,7 @@ def held_out(table: pa.Table, folds: int, fold: int) -> np.ndarray:
 
 def questions(table: pa.Table, buckets: int, folds: int, fold: int) -> Iterator[tuple[int, bytes]]:
     """For each bucket: the block's keys, as steps between them, and their training counts."""
-    own = Pairs(table)
+    own = Grams(table)
     count = own.trained(held_out(table, folds, fold)).astype(np.uint32)
     cuts = own.cuts(buckets)
     pack = zstandard.ZstdCompressor(level=1).compress
@@ -105,8 +121,9 @@ def questions(table: pa.Table, buckets: int, folds: int, fold: int) -> Iterator[
 
 
 def answers(messages: list[bytes]) -> tuple[list[bytes], list[int]]:
-    """Each message's counts over all blocks; and statistics of the bucket: how many pairs occur once, how many
-    different words there are, then the tokens by the size (in bits) of their word's count."""
+    """Each message's counts over all blocks; and statistics of the bucket: how many pairs and how many triples occur
+    once, how many different words there are, then the tokens by the size (in bits) of their word's count, and
+    the pairs that go on by that of their count."""
     unpack = zstandard.ZstdDecompressor().decompress
     keys, counts = [], []
     for message in map(unpack, messages):
@@ -119,20 +136,24 @@ def answers(messages: list[bytes]) -> tuple[list[bytes], list[int]]:
     keys = keys[order]
     new = np.append(True, keys[1:] != keys[:-1])
     total = np.add.reduceat(counts[order], np.flatnonzero(new))
-    pair = (keys[new] & np.uint64(1)).astype(bool)
-    start = keys[new] == mixed(np.array([START])) & ~np.uint64(1)
+    kind = keys[new] & KIND
+    start = keys[new] == mixed(np.array([START])) & ~KIND
     found = np.empty_like(counts)
     found[order] = total[np.cumsum(new) - 1]
-    words = total[~pair & ~start]
-    words = words[words > 0]
-    bits = np.bincount(np.frexp(words.astype(float))[1], weights=words, minlength=BINS).astype(np.int64)
+    words = total[(kind == WORD) & ~start & (total > 0)]
+    by_bits = lambda n: np.bincount(np.frexp(n.astype(float))[1], weights=n, minlength=BINS).astype(np.int64).tolist()
+    once = kind[total == 1]
     pack = zstandard.ZstdCompressor(level=3).compress
     return ([pack(planes(x.astype(np.uint64))) for x in np.split(found, np.cumsum(sizes)[:-1])],
-            [int((total[pair] == 1).sum()), len(words), *bits.tolist()])
+            [int(((once == PAIR) | (once == LAST_PAIR)).sum()), int((once == TRIPLE).sum()), len(words),
+             *by_bits(words), *by_bits(total[kind == PAIR])])
 
 
 def fitted_strength(once: int, by_bits: list[int]) -> float:
-    """The strength at which failure arcs take as large a share of the tokens as pairs that occur once."""
+    """The strength at which failure arcs take as large a share of the tokens as sequences that occur once.
+
+    ``by_bits`` has the tokens by the size (in bits) of the count of the state before them.
+    """
     tokens = np.array(by_bits, float)
     size = 0.75 * 2.0 ** np.arange(len(tokens))
     total = max(1.0, tokens.sum())
@@ -145,42 +166,42 @@ def fitted_strength(once: int, by_bits: list[int]) -> float:
     return 10**low
 
 
+def weights(followed: np.ndarray, state: np.ndarray, strength: float, lower: np.ndarray) -> np.ndarray:
+    """log10 probabilities of words in states of counts ``state`` that they follow ``followed`` times.
+
+    A word without an arc takes the failure arc, then its way from there, of weight ``lower``. Training texts lack
+    states of count 0: the automaton is already where they would fail to.
+    """
+    spread = strength * state**GROWTH
+    with np.errstate(invalid="ignore", divide="ignore"):
+        arc = np.log10((followed + spread * 10**lower) / (state + spread))
+        failure = np.where(state > 0, np.log10(spread / (state + spread)), 0.0)
+    return np.where(followed > 0, arc, failure + lower)
+
+
 def score(table: pa.Table, got: dict[int, bytes], buckets: int, folds: int, fold: int,
-          tokens: int, types: int, strength: float) -> pa.Table:
-    """The block's texts read by the automaton."""
-    own = Pairs(table)
+          tokens: int, types: int, strengths: tuple[float, float]) -> pa.Table:
+    """The block's texts read by the automaton, all tokens together."""
+    own = Grams(table)
     cuts = own.cuts(buckets)
     unpack = zstandard.ZstdDecompressor().decompress
-    counts = np.zeros(len(own.keys), np.int64)
+    counts = np.zeros(len(own.keys))
     for bucket, message in got.items():
         counts[own.order[cuts[bucket]: cuts[bucket + 1]]] = unplanes(unpack(message), np.uint64)
     size = own.n + 2
-    word, pair = counts[:size].astype(float), counts[size:]
-    root = (word + UNSEEN) / (tokens + UNSEEN * (types + 1))
-    spread = strength * word**GROWTH
-    seen = np.flatnonzero(pair)
-    left, right = np.divmod(own.pairs[seen], size)
-    weight = np.log10((pair[seen] + spread[left] * root[right]) / (word[left] + spread[left]))
-    arcs = dict(zip(own.pairs[seen].tolist(), weight.tolist()))
-    with np.errstate(invalid="ignore", divide="ignore"):
-        # A word that training texts lack has no state: after it the automaton is at the root.
-        failure = np.where(word > 0, np.log10(spread / (word + spread)), 0.0).tolist()
-    log_root = np.log10(root)
-    rooted, sequence = log_root.tolist(), own.tokens.tolist()
-    scores = []
-    for first, last in zip(own.bounds[:-1].tolist(), own.bounds[1:].tolist()):
-        state, total = size - 1, 0.0
-        for token in sequence[first:last]:
-            arc = arcs.get(state * size + token)
-            total += failure[state] + rooted[token] if arc is None else arc
-            state = token
-        scores.append(total)
-    sums = lambda values: np.diff(np.append(0, np.cumsum(values))[own.bounds])
+    word, pair, triple = np.split(counts, [size, size + len(own.pairs)])
+    log_root = np.log10((word + UNSEEN) / (tokens + UNSEEN * (types + 1)))
+    left, right = np.divmod(own.pairs, size)
+    after_one = weights(pair, word[left], strengths[0], log_root[right])
+    after_two = weights(triple, pair[own.head], strengths[1], after_one[own.tail])
+    read = after_one[own.pair_of]
+    read[own.later] = after_two[own.triple_of]
+    texts = np.repeat(np.arange(table.num_rows), np.diff(own.bounds))
+    sums = lambda values: np.bincount(texts, weights=values, minlength=table.num_rows)
     n = np.diff(own.bounds)
-    base = np.array([log_root[own.tokens[a:b]].sum() for a, b in zip(own.bounds[:-1], own.bounds[1:])], float)
     return pa.table({"doc_id": table.column("doc_id"), "held_out": held_out(table, folds, fold), "n_tokens": n,
                      "n_known": sums(word[own.tokens] > 0).astype(np.int64), "train_tokens": np.full(len(n), tokens),
-                     "base_score": base, "score": pa.array(scores, pa.float64())})
+                     "base_score": sums(log_root[own.tokens]), "score": sums(read)})
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folds: int = FOLDS,
@@ -204,11 +225,11 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     answered = (ask(held, lambda table: questions(table, buckets, folds, fold)).groupBy("bucket")
                 .applyInArrow(answer, QUESTION + ", statistics array<long>").checkpoint())
     totals = dict(answered.select(F.posexplode("statistics").alias("i", "n")).groupBy("i").agg(F.sum("n")).collect())
-    by_bits = [totals.get(i + 2, 0) for i in range(BINS)]
-    tokens, types = sum(by_bits), totals.get(1, 0)
-    strength = fitted_strength(totals.get(0, 0), by_bits)
+    pairs_once, triples_once, types, *by_bits = (totals.get(i, 0) for i in range(3 + 2 * BINS))
+    tokens = sum(by_bits[:BINS])
+    strengths = fitted_strength(pairs_once, by_bits[:BINS]), fitted_strength(triples_once, by_bits[BINS:])
     return settle(held, answered,
-                  lambda table, got: score(table, got, buckets, folds, fold, tokens, types, strength),
+                  lambda table, got: score(table, got, buckets, folds, fold, tokens, types, strengths),
                   "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                   "base_score double, score double")
 
