@@ -11,19 +11,39 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingrift.llm.words import as_bytes, ranges
+from ratingrift.llm.words import LOWER, as_bytes, ranges
 from ratingrift.sources.tables import table_path
 
 #: (verdict, host, path): holds for the host and all its subdomains, if the path begins so. The longest rule wins.
 HOST_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 
 #: Globs over host and path of pages without prose, blocked where no host rule holds.
-BLOCKED = ("ads.*", "*.ads.*", "*/ads/*", "*doubleclick.*", "*/login*", "*/signup*", "*/cart*", "*/checkout*", "*/wp-admin/*",
+BLOCKED = ("ads.*", "*.ads.*", "*/ads/*", "*doubleclick.*", "track.*", "click.*", "pixel.*", "analytics.*", "telemetry.*", "*/login*", "*/signup*", "*/cart*", "*/checkout*", "*/wp-admin/*",
            "*casino*", "*porn*", "*.exe", "*.zip", "*.jpg", "*.png", "*.gif", "*.mp4", "*.css", "*.js")
 
+#: Globs over hosts by what they offer, blocked likewise. They see a dot before and behind each word of the host, so
+#: ``*.bets.*`` matches free-bets.com (as .free.bets.com.) but not alphabets.com.
+BLOCKED_HOSTS = {
+    # .ad is also the domain of a country, hence the character behind it.
+    "advertising and tracking": ("*.ad.?*", "*.ads.*", "*.adserv*", "*.adclick*", "*.adtrack*", "*.advert.*", "*.adverts.*", "*.advertising.*",
+                                 "*.banners.*", "*.popads.*", "*.popunder*", "*.tracker.*", "*.trackers.*", "*.tracking.*"),
+    "gambling": ("*casino*", "*gambling*", "*.bet.*", "*.bets.*", "*.betting*", "*betting.*", "*freebet*", "*sportsbet*", "*sportsbook*",
+                 "*bookmaker*", "*.poker*", "*poker.*", "*.slots.*", "*jackpot*", "*roulette*", "*blackjack*", "*.bingo*", "*.lotto*"),
+    "spam": ("*.spam.*", "*.spammer*", "*spamfarm*", "*.link.farm*", "*linkfarm*", "*.backlinks.*", "*.clickbait*", "*.free.money.*",
+             "*.make.money.*", "*.get.rich.*", "*.payday.loan*", "*paydayloan*"),
+    "pharmacy": ("*.pill.*", "*pills.*", "*pharmacy*", "*drugstore*", "*.meds.*", "*viagra*", "*.cialis*", "*levitra*", "*tramadol*", "*xanax*"),
+    "adult": ("*porn*", "*.adult.*", "*.adults.*", "*.xxx*", "*xxx.*", "*.sex.*", "*.nude.*", "*.nudes.*", "*.nsfw.*", "*hentai*", "*.erotic*",
+              "*.escorts.*", "*camgirl*", "*.milf*"),
+}
+
+#: Lower case, and a dot for what parts the words of a host.
+HOST_WORDS = LOWER.copy()
+HOST_WORDS[[ord("-"), ord("_")]] = ord(".")
+
 #: Stands between host and path; no UTF-8 text has this byte.
 BORDER = b"\xff"
 
@@ -75,16 +95,19 @@ def parts_of(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
-def judge(pages: DataFrame, url_col: str = "url", host_rules=HOST_RULES, blocked=BLOCKED) -> DataFrame:
+def judge(pages: DataFrame, url_col: str = "url", host_rules=HOST_RULES, blocked=BLOCKED,
+          blocked_hosts=BLOCKED_HOSTS) -> DataFrame:
     """One row for each row of ``pages``: page (all its columns), host, path, rule and verdict.
 
     rule is the longest host rule that holds, as host and path, or null. verdict is that rule's; without one it is block if a
-    glob of ``blocked`` matches host and path, else allow. Null and malformed URLs have an empty host and path.
+    glob of ``blocked`` matches host and path or one of ``blocked_hosts`` the host, else allow. For these globs A-Z count as
+    lower case. Null and malformed URLs have an empty host and path.
     """
     rules = sorted(host_rules, key=lambda r: -len(r[1] + r[2]))
     globs = [start + host.encode() + BORDER + path.encode() + b"*" for _, host, path in rules for start in (b"", b"*.")]
     # A glob of the second list sees host and path as one text.
-    automaton, plain = Globs(globs), Globs([g.encode() for g in blocked])
+    automaton, plain = Globs(globs), Globs([g.encode().lower() for g in blocked])
+    offers = Globs([g.encode().lower() for group in blocked_hosts.values() for g in group])
     names = np.array([host + path for _, host, path in rules] + [None], object)
     verdicts = np.array([verdict for verdict, *_ in rules] + [None], object)
 
@@ -100,7 +123,9 @@ def judge(pages: DataFrame, url_col: str = "url", host_rules=HOST_RULES, blocked
             whole[border] = BORDER[0]
             hit = automaton.match(whole, offsets).reshape(len(border), len(rules), 2).any(2)
             first = np.where(hit.any(1), hit.argmax(1), len(rules)) if rules else np.zeros(len(border), int)
-            joined = plain.match(np.delete(whole, border), offsets - np.arange(len(offsets))).any(1)
+            joined = plain.match(LOWER[np.delete(whole, border)], offsets - np.arange(len(offsets))).any(1)
+            named, named_at = as_bytes(pc.binary_join_element_wise("", batch.column("host"), "."), ".")
+            joined |= offers.match(HOST_WORDS[named], named_at).any(1)
             verdict = np.where(first < len(rules), verdicts[first], np.where(joined, "block", "allow"))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names[first], pa.string()), pa.array(verdict, pa.string())],
                                              [*batch.schema.names, "rule", "verdict"])

@@ -38,3 +38,13 @@ def test_rules_and_verdicts(spark):
     assert len(got) == 2 * len(urls)
     assert {r.page.url: (r.host, r.path, r.rule, r.verdict) for r in got} == urls
     assert judge(pages.limit(0)).count() == 0 and BLOCKED
+
+
+def test_hosts_are_blocked_by_what_they_offer(spark):
+    # All hosts are made up for the test.
+    blocked = ["m.ads-track.example.com/en/1", "free-bets.example.com", "www.spam-farm.example.com/x", "cheap-pills.example.com",
+               "casino-win.example.com", "adult-x.example.com", "x.bet", "ad-server.example.com", "example.com/a.jpg", "example.com/a.JPG",
+               "example.com/Login"]
+    allowed = ["alphabets.example.com", "govern.ad/", "specialist.example.com", "roads.example.com", "example.com/free-bets", "example.com/a"]
+    pages = spark.createDataFrame([("http://" + u,) for u in blocked + allowed], "url string")
+    assert {r.page.url[7:] for r in judge(pages).collect() if r.verdict == "block"} == set(blocked)
