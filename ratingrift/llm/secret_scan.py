@@ -1,8 +1,8 @@
 """Secrets in texts: known shapes, and values next to a credential's name that are hard to guess.
 
 A value after a name such as ``password:`` may be a secret or a word of the sentence. Its guess cost tells: the
-least log10 number of guesses over all ways to split it into common words, dates, repeats, keyboard walks,
-word-like letters and brute-force characters, found by dynamic programming.
+least log10 number of guesses over all ways to split it into common parts of passwords, frequent words of the corpus,
+dates, repeats, keyboard walks and brute-force characters, found by dynamic programming.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingrift.session import ensure_checkpoint_dir
 from ratingrift.sources.tables import table_path
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -22,8 +23,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "strong")
 
-#: A credential's name, a separator and a value.
+#: A credential's name, maybe with further parts (secret_key, tokenValue), a separator and a value.
 CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private|auth)[_-]?key)"""
+                     r"""(?:(?:[_-]|key|(?-i:(?<=[a-z])[A-Z]))[a-z0-9_-]{0,64}+)?+"""
                      r"""["']?\x20*(?:[:=]|=>|\x20is\x20)\x20*["']?([^\s"'<>,;]{6,})""", re.I | re.A)
 NAMES = ("pass", "pwd", "secret", "token", "credential", "key")
 
@@ -38,7 +40,11 @@ COMMON = ("password", "admin", "welcome", "letmein", "dragon", "monkey", "master
           "private", "data", "home", "house", "dog", "cat", "the", "and", "you", "for", "my", "me", "is", "none", "null",
           "true", "false", "value", "string", "your", "here", "insert", "placeholder", "dummy", "foo", "bar", "xxx")
 RANK = {word: i + 1 for i, word in enumerate(COMMON)}
-LONGEST = max(map(len, COMMON))
+
+#: At most so many words of the corpus, the most frequent, count as guessable, if at least LEAST documents hold them.
+MOST_WORDS = 100_000
+LEAST = 2
+WORD_LETTERS = 4, 32
 WALKS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz")
 NEXT = {a + b for row in WALKS for a, b in [*zip(row, row[1:]), *zip(row[1:], row)]}
 DATE = re.compile(r"(?:19|20)\d\d(?:(?:0[1-9]|1[0-2])(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])(?:0[1-9]|1[0-2])(?:(?:19|20)?\d\d)", re.A)
@@ -49,10 +55,31 @@ def character_cost(c: str) -> float:
     return math.log10(10 if c.isdigit() else 26 if c.isalpha() else 33)
 
 
-def guess_cost(value: str) -> float:
+def ranks(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
+    """The place of every guessable word: common parts of passwords, then the documents' most frequent words.
+
+    Values next to a credential's name don't count, so a secret does not become a word by being copied.
+    """
+    rest = F.regexp_replace(F.col(text_col).cast("string"), f"(?i){CONTEXT.pattern}", " ")
+    words = docs.select(F.explode(F.array_distinct(F.split(F.lower(rest), r"\P{L}+"))).alias("word"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    counts = (words.where(F.length("word").between(*WORD_LETTERS)).groupBy("word").agg(F.count("*").alias("n"))
+              .where(F.col("n") >= LEAST).checkpoint())
+    # The least count is found first, so that only the words of the list reach the driver.
+    least, total = None, 0
+    for n, alike in sorted(counts.groupBy("n").count().collect(), reverse=True):
+        total += alike
+        if total > MOST_WORDS:
+            break
+        least = n
+    frequent = sorted(counts.where(F.col("n") >= least).collect(), key=lambda row: (-row.n, row.word)) if least else []
+    return {row.word: i for i, row in enumerate(frequent, len(COMMON) + 1)} | RANK
+
+
+def guess_cost(value: str, rank_of: dict[str, int] = RANK) -> float:
     """log10 of the guesses that the cheapest segmentation of ``value`` needs. A run of more than 64 characters
     counts as several, so the time grows with the length."""
-    low = value.lower() if value.isascii() else value
+    low = "".join(c.lower() if len(c.lower()) == 1 else c for c in value)
     best = [0.0] + [math.inf] * len(value)
     for i in range(len(value)):
         at = best[i]
@@ -61,31 +88,27 @@ def guess_cost(value: str) -> float:
             best[end] = min(best[end], at + cost)
 
         offer(i + 1, character_cost(value[i]) + 0.3 * (value[i] != low[i]))
-        for end in range(i + 2, min(i + LONGEST, len(value)) + 1):
-            if rank := RANK.get(low[i:end]):
+        for end in range(i + 2, min(i + WORD_LETTERS[1], len(value)) + 1):
+            if rank := rank_of.get(low[i:end]):
                 offer(end, 1 + math.log10(rank) + 0.3 * (value[i:end] != low[i:end]))
         for end in (i + 4, i + 6, i + 8):
             if end <= len(value) and DATE.fullmatch(value, i, end):
                 offer(end, math.log10(120 if end == i + 4 else 36_500))
-        same = walk = word = True
+        same = walk = True
         for end in range(i + 1, min(i + MOST_RUN, len(value))):
             same &= low[end] == low[i]
             walk &= low[end - 1: end + 1] in NEXT
-            word &= value[end].islower() and low[end - 1].isalpha()
-            if not (same or walk or word):
+            if not (same or walk):
                 break
             length = end + 1 - i
             if same and length > 2:
                 offer(end + 1, character_cost(value[i]) + math.log10(length))
             if walk and length > 2:
                 offer(end + 1, math.log10(94 * length))
-            if word and length > 3:
-                # Letters of a language carry about two bits each.
-                offer(end + 1, 3 + 0.6 * length)
     return best[-1]
 
 
-def spans(text: str | None, hard: float = HARD) -> list[tuple[int, int, int]]:
+def spans(text: str | None, hard: float = HARD, rank_of: dict[str, int] = RANK) -> list[tuple[int, int, int]]:
     """(start, kind's place in KINDS, end) of every secret, in order."""
     if not text:
         return []
@@ -94,7 +117,7 @@ def spans(text: str | None, hard: float = HARD) -> list[tuple[int, int, int]]:
     low = text.lower()
     if any(name in low for name in NAMES):
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
-        found += [(m.start(1), 3, m.end(1)) for m in CONTEXT.finditer(text) if guess_cost(m[1]) >= hard]
+        found += [(m.start(1), 3, m.end(1)) for m in CONTEXT.finditer(text) if guess_cost(m[1], rank_of) >= hard]
     return sorted(found)
 
 
@@ -103,13 +126,15 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hard:
 
     Offsets count code points; ends are exclusive. Kinds: assign (a value assigned to a credential's name), access (an
     access key id), hex (24 or more hexadecimal digits), strong (a value near a credential's name that takes at
-    least 10 ** ``hard`` guesses). Null and empty texts have none. Repeated rows each have a row. Other columns
+    least 10 ** ``hard`` guesses, with the documents' frequent words as guesses). Null and empty texts have none. Repeated rows each have a row. Other columns
     are not read.
     """
+    guessable = docs.sparkSession.sparkContext.broadcast(ranks(docs, text_col))
+
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
-            rows = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans(text.as_py(), hard)]
+            rows = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans(text.as_py(), hard, guessable.value)]
                     for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, kind)], ["doc_id", "found"])
 

@@ -45,6 +45,15 @@ def test_values_in_context(spark):
     assert scan(docs.limit(0)).count() == 0
 
 
+def test_names_with_further_parts_and_letters_that_are_no_word(spark):
+    values = {"secret_key = zR7!pL0@xW3%": True, "secretKey: zR7!pL0@xW3%": True, "AWS_SECRET_ACCESS_KEY=zR7!pL0@xW3%": True,
+              "pwd=qzxvkjwpfm": True, "pwd=Wonderfully": False, "the secretary is zR7!pL0@xW3%": False}
+    # The made-up password is copied, and still no word.
+    texts = [*values, "pwd=qzxvkjwpfm", "how wonderfully", "wonderfully done"]
+    got = {texts[r.doc_id]: any(s.kind == "strong" for s in r.found) for r in scan(frame(spark, texts, ids=list(range(9)))).collect()}
+    assert got == values | {t: False for t in texts[7:]}
+
+
 @pytest.mark.parametrize("n", [6, 12])
 def test_random_values_cost_about_their_length(n):
     rng = random.Random(n)
