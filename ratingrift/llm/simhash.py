@@ -60,15 +60,17 @@ def signed(value: int) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE) -> DataFrame:
-    """doc_id and print, the text's fingerprint as a signed integer."""
+    """doc_id; print, the text's fingerprint as a signed integer; and digest, a hash that tells the texts of one id apart."""
     def printed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in slices(batches, "text", SLICE_BYTES):
             yield pa.RecordBatch.from_arrays([table.column("doc_id").combine_chunks(),
-                                              pa.array(fingerprints_of(table.column("text"), shingle).view(np.int64))],
-                                             ["doc_id", "print"])
+                                              pa.array(fingerprints_of(table.column("text"), shingle).view(np.int64)),
+                                              table.column("digest").combine_chunks()],
+                                             ["doc_id", "print", "digest"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(printed, "doc_id long, print long")
+    text = F.col(text_col).cast("string")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("digest"))
+    return rows.mapInArrow(printed, "doc_id long, print long, digest long")
 
 
 def links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
@@ -97,7 +99,8 @@ def links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE,
                     distance: int = DISTANCE) -> DataFrame:
-    """One row for each document: doc_id, print and component_id, the least id of its group of near-duplicates.
+    """One row for each document: doc_id, print, digest, component (the least fingerprint of its group of
+    near-duplicates) and component_id, the group's least id.
 
     Groups are closed under links, so their members can differ by more than ``distance`` bits. A shorter text
     than a shingle is one shingle; null texts and texts without a word have the fingerprint 0. Rows that share
@@ -111,18 +114,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     grouped = first.join(groups, F.col("print") == F.col("node"), "left").select(
         "print", "first", F.coalesce("component", "print").alias("component"))
     least = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = grouped.join(least, "component").select("print", "component_id")
-    return prints.join(named, "print").select("doc_id", "print", "component_id")
+    named = grouped.join(least, "component").select("print", "component", "component_id")
+    return prints.join(named, "print").select("doc_id", "print", "digest", "component", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """The documents (with all their columns) whose doc_id is the least of their group; one row for each such id.
+    """One document of each group (with all its columns): that with the least doc_id, and of several the least fingerprint.
 
-    Rows without a doc_id stay, since no decision can name them.
+    Different texts that share a doc_id are judged one by one. Rows without a doc_id stay, since no decision can name them.
     """
     found = near_duplicates(docs, shingle=shingle, distance=distance)
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    named = docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
+    kept = (found.where("doc_id = component_id").groupBy("component").agg(F.min(F.struct("doc_id", "print", "digest")).alias("k"))
+            .select(F.col("k.doc_id").alias("kept_id"), F.col("k.digest").alias("kept_digest")))
+    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), F.xxhash64(F.col("text").cast("string")).alias("digest"))
+    named = (rows.join(kept, (F.col("id") == F.col("kept_id")) & (F.col("digest") == F.col("kept_digest")), "left_semi")
+             .dropDuplicates(["id", "digest"]).select("document.*"))
     return named.unionByName(docs.where("doc_id is null"))
 
 

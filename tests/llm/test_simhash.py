@@ -70,3 +70,9 @@ def test_odd_rows(spark):
     assert sorted((r.doc_id or 0, r.component_id) for r in near_duplicates(docs).collect()) == [(0, None), (1, 1), (3, 1), (5, 5), (5, 5)]
     assert sorted(r.doc_id or 0 for r in without_near_duplicates(docs).collect()) == [0, 1, 5]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_texts_that_share_an_id_are_judged_one_by_one(spark):
+    copy, own, other = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    docs = frame(spark, [copy, copy, own, own, other], ids=[1, 5, 5, 5, 5])
+    assert sorted((r.doc_id, r.text) for r in without_near_duplicates(docs).collect()) == [(1, copy), (5, own), (5, other)]
