@@ -9,8 +9,8 @@ there are. Each piece then finds its place by its rank among the pieces of its l
 
 from __future__ import annotations
 
-import base64
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -37,21 +37,34 @@ NAMES = ["doc_id", "piece", "start", "length", "ids_crc32"]
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+#: tiktoken's splitter fails on white space of about a million characters; texts with so much in a row go through tokenizers.
+LONG_GAP = re.compile(r"\s{10000}")
+
+
+def byte_characters() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if printable, else the next one from 256 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)) - set(printable))
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class Encoder:
-    """The ids that a byte-level BPE tokenizer gives.
+    """The ids that a byte-level BPE tokenizer gives; ``definition`` is its file for the tokenizers library.
 
-    ``files`` holds the tokenizer (json, for the tokenizers library) and its ranks (tiktoken). tiktoken gives the same ids in a
-    quarter of the time, but for texts that name a special token; those go through the tokenizer itself.
+    tiktoken gives the same ids in a quarter of the time, but for texts that name a special token or have very long white space; those
+    go through the tokenizer itself.
     """
 
-    def __init__(self, files: dict[str, str]):
-        self.tokenizer = Tokenizer.from_str(files["json"])
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, files["tiktoken"].splitlines())}
+        byte = byte_characters()
+        ranks = {bytes(map(byte.get, token)): rank for token, rank in self.tokenizer.get_vocab(with_added_tokens=False).items()
+                 if token not in self.special}
         self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
-        if any(token in text for token in self.special):
+        if any(token in text for token in self.special) or LONG_GAP.search(text):
             return self.tokenizer.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 
@@ -59,15 +72,13 @@ class Encoder:
 def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents' pieces: doc_id, piece (from 0), start (ids before it), length and ids_crc32 (of little-endian unsigned ids).
 
-    ``tokenizer`` is the path of its files (see Encoder), without their endings.
+    ``tokenizer`` is the path of its json file, without the ending.
     """
-    files = {}
-    for kind in ("json", "tiktoken"):
-        with open(f"{tokenizer}.{kind}", encoding="utf-8") as file:
-            files[kind] = file.read()
+    with open(f"{tokenizer}.json", encoding="utf-8") as file:
+        definition = file.read()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(files)
+        encoder = Encoder(definition)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):

@@ -45,7 +45,7 @@ def test_plans_hold_all_pieces_in_few_sequences():
 
 @pytest.mark.parametrize("capacity", [2048, 16])
 def test_sequences_hold_every_id_once(spark, capacity):
-    rows = texts(11) + ["a <|endoftext|> b", "\u00a0 x\n\n y", "word " * 3000]
+    rows = texts(11) + ["a <|endoftext|> b", "\u00a0 x\n\n y", "word " * 3000, "a" + " " * 2_000_000 + "b", "\n" * 2_000_000]
     docs = frame(spark, rows, ids=list(range(len(rows))))
     got = pack(docs, FILES, capacity).toPandas()
     tokenizer = Tokenizer.from_file(FILES + ".json")
