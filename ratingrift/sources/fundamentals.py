@@ -35,16 +35,27 @@ FUNDAMENTAL_COLUMNS = ["ticker"] + [name for _, name, _ in FUNDAMENTAL_KEYS] + [
 _BODY_SCHEMA = StructType([StructField(key, StringType(), True) for key, _, _ in FUNDAMENTAL_KEYS])
 
 
+def is_json_object(text: F.Column) -> F.Column:
+    """Whether the text is one JSON object and nothing else.
+
+    The JSON functions stop reading at the closing bracket. So the text must be valid both as the one item of an array and as
+    the one value of an object: text behind it breaks at least one of them.
+    """
+    item = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    value = F.size(F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}")))) == 1
+    return F.coalesce(text.rlike(r"^\s*\{") & item & value, F.lit(False))
+
+
 def valid_body(status_col="http_status", body_col="body") -> F.Column:
     """A usable response: status 200 and a body that parses as a JSON object."""
-    return (F.col(status_col) == 200) & F.json_object_keys(F.col(body_col)).isNotNull()
+    return (F.col(status_col) == 200) & is_json_object(F.col(body_col))
 
 
 def failure_reason(status_col="http_status", body_col="body") -> F.Column:
     """Why a response is not usable, or null when it is."""
     return (F.when(F.col(status_col) != 200, F.concat(F.lit("http_"), F.col(status_col).cast("string")))
             .when(F.col(body_col).isNull(), F.lit("empty_body"))
-            .when(F.json_object_keys(F.col(body_col)).isNull(), F.lit("invalid_json")))
+            .when(~is_json_object(F.col(body_col)), F.lit("invalid_json")))
 
 
 def _typed(text: F.Column, dtype: str) -> F.Column:

@@ -1,8 +1,8 @@
 """Vendor score files stored one CSV line per row: validation and parsing.
 
 Each file is split into its header (line 1) and data lines. Headers decide per file
-where the key and score columns sit; data lines are split with a quote-aware regular
-expression, so the whole parse stays in native expressions.
+where the key and score columns sit; data lines are split at the commas outside quotes.
+The whole parse stays in native expressions, and its time and memory grow with a line's length only.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ KEY_ALIASES = ["ticker", "symbol", "tic"]
 # Score columns a file must carry.
 REQUIRED_SCORES = ["esg_total", "esg_env", "esg_soc", "esg_gov"]
 
-# A comma that is followed by an even number of double quotes is outside any quoted field.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Marks the commas between fields while a line is split; one in the line itself is written as MARK + "x".
+_MARK = "\x01"
 
 VENDOR_RATING_COLUMNS = ["file_id", "line_no", "ticker", "esg_total", "esg_env", "esg_soc",
                          "esg_gov", "controversy", "sector", "company"]
@@ -54,8 +54,14 @@ def path_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def split_csv_line(line) -> F.Column:
-    """Fields of one CSV line; quoted fields lose their quotes and '""' becomes '"'."""
-    raw = F.split(line, _FIELD_SPLIT, -1)
+    """Fields of one CSV line; quoted fields lose their quotes and '""' becomes '"'.
+
+    A comma that is followed by an even number of quotes is outside any quoted field.
+    """
+    # Counted from the end, every second part between quotes is outside a field.
+    parts = F.reverse(F.split(F.replace(line, F.lit(_MARK), F.lit(_MARK + "x")), '"', -1))
+    marked = F.reverse(F.transform(parts, lambda part, i: F.when(i % 2 == 0, F.replace(part, F.lit(","), F.lit(_MARK + ","))).otherwise(part)))
+    raw = F.transform(F.split(F.array_join(marked, '"'), _MARK + ",", -1), lambda f: F.replace(f, F.lit(_MARK + "x"), F.lit(_MARK)))
     return F.transform(raw, lambda f: F.when(f.rlike(r'^\s*".*"\s*$'),
                                              F.replace(F.regexp_extract(f, r'^\s*"(.*)"\s*$', 1),
                                                        F.lit('""'), F.lit('"'))).otherwise(f))

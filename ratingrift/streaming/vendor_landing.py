@@ -1,7 +1,8 @@
 """Incremental landing of vendor score files.
 
 A file's lines may arrive in several batches, and its header after some of them. Headers are kept; lines whose
-header has not arrived wait for it. Every other line is parsed as the batch reader does: unusable ones go to
+header has not arrived wait for it, and quarantine lists them with the reason ``no_header`` until a later batch has used them or
+given another reason. Every other line is parsed as the batch reader does: unusable ones go to
 quarantine, and the latest accepted line per ticker becomes a partial row. The table is the per-ticker
 maximum by (delivered_at, file_id, line_no), so lines that arrive twice change nothing.
 """
@@ -47,11 +48,13 @@ def vendor_file_landing(spark: SparkSession, root: str, work_dir: str | None = N
         headers.write(new, batch_id)
         known = headers.read(spark, VENDOR_FILES).where(F.col("batch") <= batch_id).drop("batch").dropDuplicates(["file_id"])
         body = batch.where(F.col("line_no") > 1)
-        waiting.write(body.join(known, "file_id", "left_anti"), batch_id)
+        headless = body.join(known, "file_id", "left_anti")
+        waiting.write(headless, batch_id)
         earlier = waiting.read(spark, VENDOR_FILES).where(F.col("batch") < batch_id).drop("batch")
         ready = body.unionByName(earlier.join(new, "file_id", "left_semi"))
         lines = known.join(ready, "file_id", "left_semi").unionByName(ready.join(known, "file_id", "left_semi"))
-        quarantine.write(vendor_src.quarantine(lines), batch_id)
+        held = headless.select("file_id", "file_name", "line_no", "line", F.lit("no_header").alias("reason"))
+        quarantine.write(vendor_src.quarantine(lines).unionByName(held), batch_id)
         table.write(partial_vendor(lines, uni), batch_id)
 
     source = table_stream(spark, root, "vendor_files", VENDOR_FILES)

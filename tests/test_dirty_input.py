@@ -1,6 +1,8 @@
 """One bad value costs only itself; a replaced input table gives new results. All rows are made up for the tests."""
 
+import csv
 import os
+import random
 import shutil
 from datetime import datetime
 
@@ -9,10 +11,11 @@ from pyspark.sql import functions as F
 
 from ratingrift.plans import exploratory, ingest_jobs
 from ratingrift.schemas import FUNDAMENTAL_PAYLOADS, RATING_PAYLOADS, VENDOR_FILES
-from ratingrift.sources.fundamentals import latest_fundamentals
+from ratingrift.sources.fundamentals import is_json_object, latest_fundamentals
 from ratingrift.sources.ratings import latest_ratings
 from ratingrift.sources.universe import decode_entities, universe_from_pages
-from ratingrift.sources.vendor import vendor_scores
+from ratingrift.sources.returns import returns_clean
+from ratingrift.sources.vendor import quarantine, split_csv_line, vendor_scores
 
 NOW = datetime(2023, 5, 1)
 
@@ -67,3 +70,37 @@ def test_a_rerun_reads_replaced_tables(spark, sf001, workdir):
     pq.write_table(rows.slice(0, rows.num_rows // 2), path)
     after = exploratory.build_master(spark, root, os.path.join(workdir, "b")).count()
     assert 0 < after < before
+
+
+def vendor_lines(spark, lines):
+    files = spark.createDataFrame([(1, "f", NOW, i + 1, line) for i, line in enumerate(lines)], ["file_id", "file_name", "delivered_at", "line_no", "line"])
+    return files.select(*(F.col(f.name).cast(f.dataType) for f in VENDOR_FILES))
+
+
+def test_lines_are_split_at_commas_outside_quotes(spark):
+    rng = random.Random(4)
+    fields = [[rng.choice(["", "a", "x,y", ",", 'say "hi"', "\x01", "\x01x,", " b "]) for _ in range(rng.randrange(1, 7))] for _ in range(200)]
+    quoted = lambda f: '"' + f.replace('"', '""') + '"' if "," in f or '"' in f or rng.random() < 0.2 else f
+    lines = [(i, ",".join(map(quoted, row))) for i, row in enumerate(fields)]
+    found = spark.createDataFrame(lines, "i int, line string").select("i", split_csv_line(F.col("line")).alias("fields")).collect()
+    assert {r.i: r.fields for r in found} == {i: next(csv.reader([line]), []) or [""] for i, line in lines}
+
+
+def test_a_very_long_line_is_a_ragged_one(spark):
+    lines = ["ticker,esg_total,esg_env,esg_soc,esg_gov", "A,1,2,3,4", ",".join(['"a,b"'] * 100_000)]
+    files = vendor_lines(spark, lines)
+    assert [r.ticker for r in vendor_scores(files).collect()] == ["A"]
+    assert [r.line_no for r in quarantine(files).collect()] == [3]
+
+
+def test_only_a_whole_object_is_a_response(spark):
+    good = ['{"beta":2}', " {} ", '{"a":{"b":[1]}}\n']
+    bad = ['{"beta":2} tail', '{"beta":2}]', '{"beta":2}}', '{"a":1},{"b":2}', '{"a":1},"y":3', '{"a":1}],[1', "[1]", "3", "", '{"a":', None]
+    found = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", is_json_object(F.col("t")).alias("ok")).collect()
+    assert {r.t for r in found if r.ok} == set(good)
+
+
+def test_infinite_returns_stay(spark):
+    rows = spark.createDataFrame([("a", 202101, float("inf"), NOW), ("b", 202101, float("nan"), NOW), ("c", 202101, None, NOW)],
+                                 "ticker string, period int, ret double, as_of timestamp")
+    assert [(r.ticker, r.ret) for r in returns_clean(rows).collect()] == [("A", float("inf"))]
