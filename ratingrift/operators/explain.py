@@ -46,18 +46,13 @@ def top_k(importance: DataFrame, k: int = 15) -> DataFrame:
 
 
 def tree_arrays(model) -> list[dict]:
-    """Node arrays of every tree of an MLlib ensemble, with its weight in the prediction.
+    """Node arrays of every tree of an MLlib forest, with its weight in the prediction, the average of all trees.
 
-    A forest predicts the average of its trees (its stored tree weights are all one), a
-    boosted ensemble the weighted sum. Walks the fitted model's node objects once on the
+    Walks the fitted model's node objects once on the
     driver; the size is bounded by the number of trees and their depth, not by the data.
     """
-    from pyspark.ml.regression import RandomForestRegressionModel
-
     jtrees = model._java_obj.trees()
-    weights = list(model.treeWeights)
-    if isinstance(model, RandomForestRegressionModel):
-        weights = [w / len(weights) for w in weights]
+    weights = [1 / len(jtrees)] * len(jtrees)
     out = []
     for t in range(len(weights)):
         root = jtrees[t].rootNode()

@@ -1,4 +1,4 @@
-"""Tree ensembles (MLlib) trained per outer fold and used out of fold.
+"""Random forests (MLlib) trained per outer fold and used out of fold.
 
 MLlib trains each ensemble distributed: rows are binned once, every tree level is one
 pass that aggregates split statistics per node, and only those statistics travel.
@@ -11,7 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +20,8 @@ from pyspark.sql import functions as F
 FOREST_PARAMS = dict(numTrees=500, maxDepth=8, minInstancesPerNode=3, featureSubsetStrategy="all",
                      subsamplingRate=1.0, bootstrap=True, seed=42)
 
-# Boosting: 400 rounds at rate 0.05, depth at most 4, 80% of rows and features sampled.
-# MLlib has no L1/L2 leaf penalty, so those two settings have no counterpart here.
-BOOSTING_PARAMS = dict(maxIter=400, stepSize=0.05, maxDepth=4, subsamplingRate=0.8,
-                       featureSubsetStrategy="0.8", lossType="squared", seed=42, checkpointInterval=25)
-
-# Training partitions, whatever the number of rows: MLlib seeds its row sampling by partition, so the same rows
-# give the same trees. Set the session's value to a few times the cluster's cores for large tables.
+# Training partitions, whatever the number of rows: MLlib seeds its row sampling by partition. Rows are placed by their
+# key and sorted, so the same rows give the same trees. Set the session's value to a few times the cluster's cores for large tables.
 PARTITIONS_KEY, PARTITIONS = "ratingrift.trees.partitions", 8
 
 
@@ -47,10 +42,8 @@ def forest(**overrides) -> RandomForestRegressor:
                                  maxBins=MAX_BINS, maxMemoryInMB=MAX_MEMORY_MB, **params)
 
 
-def boosted(**overrides) -> GBTRegressor:
-    params = {**BOOSTING_PARAMS, **overrides}
-    return GBTRegressor(featuresCol="_features", labelCol="_label", predictionCol="_pred",
-                        maxBins=MAX_BINS, maxMemoryInMB=MAX_MEMORY_MB, **params)
+def placed(rows: DataFrame, key: str) -> DataFrame:
+    return rows.repartition(training_partitions(rows), key).sortWithinPartitions(key)
 
 
 def assemble(df: DataFrame, x_cols: list[str], y: str | None) -> DataFrame:
@@ -63,10 +56,9 @@ def out_of_fold(design: DataFrame, x_cols: list[str], y: str, estimator_factory,
                 folds: list[int], key: str = "ticker", parallel: int = 5) -> DataFrame:
     """Per outer fold: fit on the other folds, predict the fold; one row per firm."""
     data = assemble(design.select(key, "fold", y, *x_cols), x_cols, y)
-    parts = training_partitions(design)
 
     def run(f: int) -> DataFrame:
-        train = data.where(F.col("fold") != f).repartition(parts)
+        train = placed(data.where(F.col("fold") != f), key)
         test = data.where(F.col("fold") == f)
         model = estimator_factory().fit(train)
         return model.transform(test).select(key, "fold", F.col("_pred").alias(pred_col))
@@ -79,7 +71,6 @@ def out_of_fold(design: DataFrame, x_cols: list[str], y: str, estimator_factory,
     return out
 
 
-def refit(design: DataFrame, x_cols: list[str], y: str, estimator_factory):
+def refit(design: DataFrame, x_cols: list[str], y: str, estimator_factory, key: str = "ticker"):
     """The ensemble trained on every firm."""
-    parts = training_partitions(design)
-    return estimator_factory().fit(assemble(design.select(y, *x_cols), x_cols, y).repartition(parts))
+    return estimator_factory().fit(placed(assemble(design.select(key, y, *x_cols), x_cols, y), key))

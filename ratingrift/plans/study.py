@@ -231,10 +231,8 @@ class Study:
 
     @cached_property
     def boosted_oof(self) -> DataFrame:
-        from ratingrift.operators import trees
-        oof = trees.out_of_fold(self.design, self.x_cols, TARGET, trees.boosted, "pred_boosted_trees",
-                                self.folds_present)
-        return freeze(oof)
+        from ratingrift.operators.boosting import Boosted
+        return freeze(Boosted(self.design, self.x_cols, TARGET, self.folds_present).predictions("pred_boosted_trees"))
 
     def fit_ensembles(self) -> None:
         """Fit the forest and the boosted trees side by side: independent Spark jobs
@@ -282,12 +280,17 @@ class Study:
     @cached_property
     def attributions(self) -> DataFrame:
         """The winning model, refitted on all firms, with each feature's part in each firm's prediction."""
-        from ratingrift.operators import explain, trees
+        from ratingrift.operators import boosting, explain, trees
         name, _ = self.best_model
         if name == "random_forest" or name == "boosted_trees":
-            model = trees.refit(self.design, self.x_cols, TARGET, trees.forest if name == "random_forest" else trees.boosted)
-            arrays = explain.tree_arrays(model)
-            predicted = model.transform(trees.assemble(self.design, self.x_cols, None)).withColumnRenamed("_pred", "prediction")
+            if name == "random_forest":
+                model = trees.refit(self.design, self.x_cols, TARGET, trees.forest)
+                arrays = explain.tree_arrays(model)
+                predicted = model.transform(trees.assemble(self.design, self.x_cols, None)).withColumnRenamed("_pred", "prediction")
+            else:
+                model = boosting.Boosted(self.design, self.x_cols, TARGET, [boosting.NO_FOLD])
+                arrays = model.tree_arrays()
+                predicted = self.design.join(model.predictions("prediction").drop("fold"), "ticker")
             found = explain.tree_shap_frame(predicted, "ticker", self.x_cols, self.feature_names, arrays, "prediction")
             base = explain.base_value(arrays)
         else:

@@ -25,6 +25,8 @@ def build_session(master: str | None = None, app_name: str = "ratingrift",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Small passes with Python tasks, as in boosting, take half the time without TCP between Spark and Python.
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:

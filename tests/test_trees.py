@@ -2,7 +2,6 @@
 forest predictions stay inside the range of the targets they were trained on."""
 
 import numpy as np
-import pytest
 
 from ratingrift.operators import trees
 
@@ -20,9 +19,8 @@ def _design(spark, y_override=None):
     return spark.createDataFrame(rows, "ticker string, fold int, y double, _x0 double, _x1 double, _x2 double")
 
 
-@pytest.mark.parametrize("factory", [lambda: trees.forest(numTrees=15),
-                                     lambda: trees.boosted(maxIter=10)])
-def test_own_target_does_not_reach_prediction(spark, factory):
+def test_own_target_does_not_reach_prediction(spark):
+    factory = lambda: trees.forest(numTrees=15)
     xs = ["_x0", "_x1", "_x2"]
     a = {r["ticker"]: r["p"] for r in trees.out_of_fold(_design(spark), xs, "y", factory, "p",
                                                          [0, 1, 2, 3, 4]).collect()}
@@ -43,10 +41,16 @@ def test_forest_prediction_within_training_range(spark):
         assert train.min() - 1e-9 <= r["p"] <= train.max() + 1e-9
 
 
-@pytest.mark.parametrize("factory", [lambda: trees.forest(numTrees=7, maxDepth=4),
-                                     lambda: trees.boosted(maxIter=6, maxDepth=3)])
-def test_tree_shap_adds_up_to_prediction(spark, factory):
+def test_partitions_do_not_change_the_forest(spark):
+    xs, factory = ["_x0", "_x1", "_x2"], lambda: trees.forest(numTrees=9)
+    one, other = ({r["ticker"]: r["p"] for r in trees.out_of_fold(d, xs, "y", factory, "p", [0, 1, 2, 3, 4]).collect()}
+                  for d in (_design(spark).repartition(1), _design(spark).orderBy("y").repartition(7)))
+    assert one == other
+
+
+def test_tree_shap_adds_up_to_prediction(spark):
     from ratingrift.operators import explain
+    factory = lambda: trees.forest(numTrees=7, maxDepth=4)
     xs = ["_x0", "_x1", "_x2"]
     d = _design(spark)
     model = trees.refit(d, xs, "y", factory)
