@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ratingrift.functions import normalize_ticker, parse_number
-from ratingrift.sources.ratings import latest_per_key
+from ratingrift.sources.ratings import known_from, latest_per_key, with_end
 
 # Provider JSON keys, the fundamentals columns they become, and the column types.
 FUNDAMENTAL_KEYS = [
@@ -66,12 +66,12 @@ def _typed(text: F.Column, dtype: str) -> F.Column:
     return value
 
 
-def parse_fundamentals(payloads: DataFrame) -> DataFrame:
-    """Valid responses with the 15 provider fields extracted; absent or non-numeric give null."""
+def parse_fundamentals(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid responses with the 15 provider fields extracted; absent or non-numeric give null. Columns ``keep`` are handed through."""
     ok = payloads.where(valid_body())
     parsed = ok.select(normalize_ticker("ticker").alias("ticker"), "fetch_id", "fetched_at",
-                       F.from_json("body", _BODY_SCHEMA).alias("j"))
-    cols = [F.col("ticker"), F.col("fetch_id"), F.col("fetched_at")]
+                       F.from_json("body", _BODY_SCHEMA).alias("j"), *keep)
+    cols = [F.col(c) for c in ("ticker", "fetch_id", "fetched_at", *keep)]
     cols += [_typed(F.col(f"j.{key}"), dtype).alias(name) for key, name, dtype in FUNDAMENTAL_KEYS]
     return parsed.select(*cols).where(F.col("ticker").isNotNull())
 
@@ -81,3 +81,10 @@ def latest_fundamentals(payloads: DataFrame) -> DataFrame:
     values = [name for _, name, _ in FUNDAMENTAL_KEYS]
     latest = latest_per_key(parse_fundamentals(payloads), "ticker", ["fetched_at", "fetch_id"], values)
     return latest.select(*FUNDAMENTAL_COLUMNS)
+
+
+def fundamentals_history(payloads: DataFrame) -> DataFrame:
+    """The latest fundamentals as they were known at the start of each month, with known_from and known_until (see ``rating_history``)."""
+    versions = parse_fundamentals(payloads.withColumn("known_from", known_from()), ("known_from",))
+    history = with_end(versions, ["fetched_at", "fetch_id"], [name for _, name, _ in FUNDAMENTAL_KEYS])
+    return history.select(*FUNDAMENTAL_COLUMNS, "known_from", "known_until")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingrift.functions import normalize_ticker, parse_number, strip_edges
@@ -37,13 +37,13 @@ def payload_rows(payloads: DataFrame) -> DataFrame:
     return payloads.groupBy("payload_id").agg(*aggs)
 
 
-def coerce_rating(df: DataFrame) -> DataFrame:
-    """Text to numbers: scores as doubles, controversy truncated to an integer."""
+def coerce_rating(df: DataFrame, keep: list[str] = []) -> DataFrame:
+    """Text to numbers: scores as doubles, controversy truncated to an integer. Columns ``keep`` are handed through."""
     cols = [F.col("ticker")]
     cols += [parse_number(c).alias(c) for c in SCORE_COLUMNS]
     cols.append(parse_number("controversy").try_cast("int").alias("controversy"))
     cols.append(strip_edges("esg_performance_label").alias("esg_performance_label"))
-    cols += [F.col("payload_id"), F.col("fetched_at")]
+    cols += [F.col(c) for c in ("payload_id", "fetched_at", *keep)]
     return df.select(*cols)
 
 
@@ -70,6 +70,39 @@ def latest_ratings(payloads: DataFrame) -> DataFrame:
     return coerce_rating(latest).select(*RATING_COLUMNS)
 
 
+def known_from(received: str = "received_at") -> Column:
+    """The first month (YYYYMM) that begins after the row was received, in UTC."""
+    day = F.add_months(F.date_from_unix_date(F.floor(F.unix_micros(received) / F.lit(86_400_000_000)).cast("int")), 1)
+    return F.year(day) * 100 + F.month(day)
+
+
+def with_end(versions: DataFrame, order: list[str], values: list[str]) -> DataFrame:
+    """Per ticker, what counts as latest from each month on: its columns, known_from and known_until (the next such month, or null).
+
+    Versions are reduced to one for each ticker and month first, so no task gets all responses of a ticker.
+    """
+    latest = versions.groupBy("ticker", "known_from").agg(F.max(F.struct(*order, *values)).alias("w"))
+    months = Window.partitionBy("ticker").orderBy("known_from")
+    return latest.select("ticker", "known_from", F.lead("known_from").over(months).alias("known_until"), F.max("w").over(months).alias("w")).select(
+        "ticker", "known_from", "known_until", *(F.col(f"w.{c}").alias(c) for c in dict.fromkeys(order + values)))
+
+
+def rating_history(payloads: DataFrame) -> DataFrame:
+    """The latest ratings as they were known at the start of each month: the columns of ``latest_ratings`` with known_from and known_until.
+
+    A response whose rows come in over several months has a version for each. Rows that are delivered again change nothing.
+    """
+    values = list(RATING_KEYS.values())
+    rows = payloads.withColumn("known_from", known_from()).groupBy("payload_id", "known_from").agg(
+        F.max(normalize_ticker("ticker")).alias("ticker"), F.max("fetched_at").alias("fetched_at"),
+        *(F.max(F.when(F.col("attribute") == key, F.col("value"))).alias(name) for key, name in RATING_KEYS.items()))
+    so_far = Window.partitionBy("payload_id").orderBy("known_from")
+    versions = rows.select("payload_id", "known_from", *(F.max(c).over(so_far).alias(c) for c in ["ticker", "fetched_at", *values]))
+    history = with_end(versions.where(F.col("ticker").isNotNull()).withColumn("version", F.col("known_from")),
+                       ["fetched_at", "payload_id", "version"], values)
+    return coerce_rating(history, ["known_from", "known_until"]).select(*RATING_COLUMNS, "known_from", "known_until")
+
+
 def monthly_totals(payloads: DataFrame) -> DataFrame:
     """Per normalised ticker and month (YYYYMM of the response time, UTC), the total score of the month's latest response.
 
