@@ -49,6 +49,7 @@ WALKS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqr
 NEXT = {a + b for row in WALKS for a, b in [*zip(row, row[1:]), *zip(row[1:], row)]}
 DATE = re.compile(r"(?:19|20)\d\d(?:(?:0[1-9]|1[0-2])(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])(?:0[1-9]|1[0-2])(?:(?:19|20)?\d\d)", re.A)
 MOST_RUN = 64
+LONG_VALUE = 4096
 
 
 def character_cost(c: str) -> float:
@@ -76,13 +77,28 @@ def ranks(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
     return {row.word: i for i, row in enumerate(frequent, len(COMMON) + 1)} | RANK
 
 
-def guess_cost(value: str, rank_of: dict[str, int] = RANK) -> float:
-    """log10 of the guesses that the cheapest segmentation of ``value`` needs. A run of more than 64 characters
-    counts as several, so the time grows with the length."""
+def guess_cost(value: str, rank_of: dict[str, int] = RANK, enough: float = math.inf) -> float:
+    """log10 of the guesses that the cheapest segmentation of ``value`` needs, or a lower number of at least ``enough``.
+
+    A run of more than 64 characters counts as several, so no part is longer. Of a long value, the rest is read only if its beginning
+    doesn't cost enough.
+    """
+    if len(value) > LONG_VALUE and enough < math.inf:
+        cost, all_read = cheapest(value[:LONG_VALUE], rank_of, enough)
+        if not all_read:
+            return cost
+    return cheapest(value, rank_of, enough)[0]
+
+
+def cheapest(value: str, rank_of: dict[str, int], enough: float) -> tuple[float, bool]:
+    """The least cost, and whether all of ``value`` was read. Costs only grow: once all places that a part may still begin at
+    cost ``enough``, the rest isn't."""
     low = "".join(c.lower() if len(c.lower()) == 1 else c for c in value)
     best = [0.0] + [math.inf] * len(value)
     for i in range(len(value)):
         at = best[i]
+        if at >= enough and i + MOST_RUN < len(value) and (least := min(best[i: i + MOST_RUN])) >= enough:
+            return least, False
 
         def offer(end: int, cost: float) -> None:
             best[end] = min(best[end], at + cost)
@@ -105,7 +121,7 @@ def guess_cost(value: str, rank_of: dict[str, int] = RANK) -> float:
                 offer(end + 1, character_cost(value[i]) + math.log10(length))
             if walk and length > 2:
                 offer(end + 1, math.log10(94 * length))
-    return best[-1]
+    return best[-1], True
 
 
 def spans(text: str | None, hard: float = HARD, rank_of: dict[str, int] = RANK) -> list[tuple[int, int, int]]:
@@ -117,7 +133,7 @@ def spans(text: str | None, hard: float = HARD, rank_of: dict[str, int] = RANK)
     low = text.lower()
     if any(name in low for name in NAMES):
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
-        found += [(m.start(1), 3, m.end(1)) for m in CONTEXT.finditer(text) if guess_cost(m[1], rank_of) >= hard]
+        found += [(m.start(1), 3, m.end(1)) for m in CONTEXT.finditer(text) if guess_cost(m[1], rank_of, hard) >= hard]
     return sorted(found)
 
 

@@ -26,17 +26,21 @@ BLOCKED = ("ads.*", "*.ads.*", "*/ads/*", "*doubleclick.*", "track.*", "click.*"
            "*casino*", "*porn*", "*.exe", "*.zip", "*.jpg", "*.png", "*.gif", "*.mp4", "*.css", "*.js")
 
 #: Globs over hosts by what they offer, blocked likewise. They see a dot before and behind each word of the host, so
-#: ``*.bets.*`` matches free-bets.com (as .free.bets.com.) but not alphabets.com.
+#: ``*.bets.*`` matches free-bets.com (as .free.bets.com.) but not alphabets.com. Words that harmless hosts have too, such as adult,
+#: tracker or pharmacy, count only beside another word.
 BLOCKED_HOSTS = {
     # .ad is also the domain of a country, hence the character behind it.
     "advertising and tracking": ("*.ad.?*", "*.ads.*", "*.adserv*", "*.adclick*", "*.adtrack*", "*.advert.*", "*.adverts.*", "*.advertising.*",
-                                 "*.banners.*", "*.popads.*", "*.popunder*", "*.tracker.*", "*.trackers.*", "*.tracking.*"),
-    "gambling": ("*casino*", "*gambling*", "*.bet.*", "*.bets.*", "*.betting*", "*betting.*", "*freebet*", "*sportsbet*", "*sportsbook*",
-                 "*bookmaker*", "*.poker*", "*poker.*", "*.slots.*", "*jackpot*", "*roulette*", "*blackjack*", "*.bingo*", "*.lotto*"),
-    "spam": ("*.spam.*", "*.spammer*", "*spamfarm*", "*.link.farm*", "*linkfarm*", "*.backlinks.*", "*.clickbait*", "*.free.money.*",
+                                 "*.banner.ads.*", "*.popads.*", "*.popunder*", "*.click.track*", "*.clicktrack*", "*.pixel.track*", "*.user.tracking.*"),
+    "gambling": ("*casino*", "*.online.gambling*", "*.bet.*", "*.bets.*", "*.betting*", "*freebet*", "*sportsbet*", "*sportsbook*",
+                 "*bookmaker*", "*.poker*", "*.free.slots.*", "*.online.slots.*", "*.slots.win*", "*.slot.machine*", "*jackpot*", "*.online.roulette*",
+                 "*blackjack*", "*.online.bingo*", "*.lotto.win*"),
+    "spam": ("*.spam.farm*", "*.spammer*", "*spamfarm*", "*.link.farm*", "*linkfarm*", "*.buy.backlinks.*", "*.clickbait*", "*.free.money.*",
              "*.make.money.*", "*.get.rich.*", "*.payday.loan*", "*paydayloan*"),
-    "pharmacy": ("*.pill.*", "*pills.*", "*pharmacy*", "*drugstore*", "*.meds.*", "*viagra*", "*.cialis*", "*levitra*", "*tramadol*", "*xanax*"),
-    "adult": ("*porn*", "*.adult.*", "*.adults.*", "*.xxx*", "*xxx.*", "*.sex.*", "*.nude.*", "*.nudes.*", "*.nsfw.*", "*hentai*", "*.erotic*",
+    "pharmacy": ("*.cheap.pill*", "*.pills.online*", "*.buy.pill*", "*.diet.pills.*", "*cheappills*", "*.cheap.pharmacy*", "*.discount.pharmacy*",
+                 "*.pharmacy.discount*", "*.no.prescription*", "*.cheap.meds.*", "*.buy.meds.*", "*viagra*", "*.cialis*", "*levitra*", "*tramadol*", "*xanax*"),
+    "adult": ("*porn*", "*.adult.?.*", "*.adult.cam*", "*.adult.chat*", "*.adult.dating*", "*.adult.video*", "*.adults.only*", "*.xxx*", "*xxx.*",
+              "*.sex.cam*", "*.sex.chat*", "*.sex.shop*", "*.sex.video*", "*.free.sex.*", "*.live.sex.*", "*.nudes.*", "*.nsfw.*", "*hentai*", "*.erotic*",
               "*.escorts.*", "*camgirl*", "*.milf*"),
 }
 

@@ -1,5 +1,6 @@
 """Spans of secrets, with made-up credentials."""
 
+import math
 import random
 import re
 import string
@@ -7,6 +8,7 @@ import string
 import pytest
 from corpora import frame
 
+from ratingrift.llm import secret_scan
 from ratingrift.llm.secret_scan import guess_cost, scan, spans
 
 # All credentials here are made up for the test.
@@ -59,3 +61,47 @@ def test_random_values_cost_about_their_length(n):
     rng = random.Random(n)
     value = "".join(rng.choices(string.ascii_letters + string.digits, k=n))
     assert n < guess_cost(value) < 1.8 * n
+
+
+def part_costs(part: str, rank_of: dict[str, int]) -> list[float]:
+    """All prices of one part, each by its own rule."""
+    low, costs = part.lower(), []
+    capital = 0.3 * (part != low)
+    character = lambda c: math.log10(10 if c.isdigit() else 26 if c.isalpha() else 33)
+    if len(part) == 1:
+        return [character(part) + capital]
+    if low in rank_of:
+        costs.append(1 + math.log10(rank_of[low]) + capital)
+    if re.fullmatch(r"(19|20)\d\d", part):
+        costs.append(math.log10(120))
+    elif len(part) in (6, 8) and secret_scan.DATE.fullmatch(part):
+        costs.append(math.log10(36_500))
+    if len(part) > 2 and len(set(low)) == 1:
+        costs.append(character(part[0]) + math.log10(len(part)))
+    if len(part) > 2 and all(low[i: i + 2] in secret_scan.NEXT for i in range(len(part) - 1)):
+        costs.append(math.log10(94 * len(part)))
+    return costs
+
+
+def test_guess_cost_is_the_least_of_all_segmentations():
+    rng, rank_of = random.Random(8), {"pass": 3, "word": 40, "password": 1, "ab": 9, "år": 7}
+    # Made-up values from parts that overlap.
+    parts = ["pass", "Word", "1999", "aaa", "qwe", "x", "7", "år", "ab", "!", "311299"]
+    for _ in range(150):
+        value = "".join(rng.choices(parts, k=4))[:11]
+        best = [0.0]
+        for end in range(1, len(value) + 1):
+            best.append(min(best[i] + cost for i in range(end) for cost in part_costs(value[i:end], rank_of)))
+        cuts = range(1 << len(value) - 1) if len(value) < 8 else []
+        every = [sum(min(part_costs(p, rank_of), default=math.inf) for p in segments(value, cut)) for cut in cuts]
+        assert guess_cost(value, rank_of) == pytest.approx(min(every, default=best[-1]))
+        assert (guess_cost(value, rank_of, 6.0) >= 6.0) == (guess_cost(value, rank_of) >= 6.0)
+
+
+def segments(value: str, cut: int) -> list[str]:
+    places = [0, *(i + 1 for i in range(len(value) - 1) if cut >> i & 1), len(value)]
+    return [value[a:b] for a, b in zip(places, places[1:])]
+
+
+def test_a_very_long_value_is_read_as_far_as_needed():
+    assert guess_cost("zR7!pL0@" * 2_000_000, enough=10.0) >= 10.0

@@ -45,6 +45,9 @@ def test_hosts_are_blocked_by_what_they_offer(spark):
     blocked = ["m.ads-track.example.com/en/1", "free-bets.example.com", "www.spam-farm.example.com/x", "cheap-pills.example.com",
                "casino-win.example.com", "adult-x.example.com", "x.bet", "ad-server.example.com", "example.com/a.jpg", "example.com/a.JPG",
                "example.com/Login"]
-    allowed = ["alphabets.example.com", "govern.ad/", "specialist.example.com", "roads.example.com", "example.com/free-bets", "example.com/a"]
+    allowed = ["alphabets.example.com", "govern.ad/", "specialist.example.com", "roads.example.com", "example.com/free-bets", "example.com/a",
+               "oil-spills.example.org", "bug-tracker.example.org", "parcel-tracking.example.com", "adult-education.example.org",
+               "sex-education.example.edu", "pharmacy.example.edu", "caterpillar.example.com", "time-slots.example.com", "spam-research.example.edu",
+               "problem-gambling-help.example.org", "banners.example.org"]
     pages = spark.createDataFrame([("http://" + u,) for u in blocked + allowed], "url string")
     assert {r.page.url[7:] for r in judge(pages).collect() if r.verdict == "block"} == set(blocked)
