@@ -10,7 +10,7 @@ the checkpoint folder from time to time.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -23,8 +23,9 @@ from ratingrift.session import ensure_checkpoint_dir
 
 BINS = 64
 BLOCK_ROWS = 1 << 16
-#: After so many rounds, the rows' predictions are written to the checkpoint folder.
-CHECKPOINT_ROUNDS = 50
+#: After so many rounds, the rows' predictions are stored anew; until then, each pass adds what the last trees say. Every fifth time
+#: they are written to the checkpoint folder.
+STORE_ROUNDS, CHECKPOINT_STORES = 3, 5
 #: Stands for no fold: a model that holds out none is trained on all rows.
 NO_FOLD = -1
 
@@ -83,6 +84,14 @@ def positions(block: Block, trees: Round, levels: int) -> np.ndarray:
     return at
 
 
+def advanced(block: Block, rounds: list[Round]) -> Block:
+    """The rows with what ``rounds`` add to their predictions."""
+    predicted = block.predicted
+    for trees in rounds:
+        predicted = predicted + trees.value[np.arange(predicted.shape[1]), positions(block, trees, trees.count.shape[1])]
+    return replace(block, predicted=predicted)
+
+
 def gradients(block: Block, trees: Round, level: int, held: np.ndarray, chosen: np.ndarray, number: int, s: Settings, scale: np.ndarray) -> np.ndarray:
     """Sums over the sampled training rows by (gradient or count, model, node, chosen feature, bin)."""
     salt = scattered(np.array([s.seed << 32 | number], np.uint64))
@@ -188,31 +197,36 @@ class Boosted:
         self.start, self.n = total / scale / np.maximum(count, 1), count
         start = self.start
         self.rounds: list[Round] = []
-        self.blocks = self._next(blocks, lambda b: Block(b.key, b.hash, b.fold, b.y, b.bins, b.predicted + start))
+        self.blocks, self.stores, self.recent = blocks, 0, []
+        self._store(lambda b: replace(b, predicted=b.predicted + start))
         for number in range(settings.rounds if n else 0):
             self._grow(number, len(x_cols))
-
-    def _next(self, blocks, step):
-        after = blocks.map(step).persist(StorageLevel.MEMORY_AND_DISK)
-        if len(self.rounds) % CHECKPOINT_ROUNDS == CHECKPOINT_ROUNDS - 1:
-            after.checkpoint()
-        self._before = blocks
-        return after
+        recent = self.recent
+        self._store(lambda b: advanced(b, recent))
+
+    def _store(self, step) -> None:
+        before, self.blocks = self.blocks, self.blocks.map(step).persist(StorageLevel.MEMORY_AND_DISK)
+        self.stores += 1
+        if self.stores % CHECKPOINT_STORES == 0:
+            self.blocks.checkpoint()
+        self.blocks.count()
+        before.unpersist()
+        self.recent = []
 
     def _grow(self, number: int, features: int) -> None:
-        s, held, scale, models = self.settings, self.held, self.scale, len(self.held)
+        s, held, scale, models, recent = self.settings, self.held, self.scale, len(self.held), self.recent
         order = np.random.default_rng([s.seed, number]).permutation(features)
         chosen = np.sort(order[: max(1, round(s.features * features))])
         nodes, leaves = (1 << s.depth) - 1, 1 << s.depth
         trees = Round(np.zeros((models, nodes), np.int64), np.full((models, nodes), BINS), np.zeros((models, leaves)), np.zeros((models, s.depth, leaves), np.int64))
         for level in range(s.depth):
-            sums = self.blocks.map(lambda b: gradients(b, trees, level, held, chosen, number, s, scale)).treeReduce(np.add)
-            if not level:
-                self._before.unpersist()
+            sums = self.blocks.map(lambda b: gradients(advanced(b, recent), trees, level, held, chosen, number, s, scale)).treeReduce(np.add)
             split(trees, level, sums, chosen, s, scale)
         self.rounds.append(trees)
-        models = np.arange(models)
-        self.blocks = self._next(self.blocks, lambda b: Block(b.key, b.hash, b.fold, b.y, b.bins, b.predicted + trees.value[models, positions(b, trees, s.depth)]))
+        self.recent = recent + [trees]
+        if len(self.recent) == STORE_ROUNDS:
+            recent = self.recent
+            self._store(lambda b: advanced(b, recent))
 
     def predictions(self, name: str) -> DataFrame:
         """ticker, fold and each row's prediction by the model that doesn't know its fold."""
