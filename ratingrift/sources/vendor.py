@@ -113,8 +113,11 @@ def _field(name: str) -> F.Column:
     return F.when(idx > 0, F.try_element_at("fields", idx))
 
 
-def parsed_lines(files: DataFrame) -> DataFrame:
-    """Every data line of every file with its status: 'ok', 'empty', 'ragged' or 'rejected_file'."""
+def parsed_lines(files: DataFrame, texts: tuple[str, ...] = ()) -> DataFrame:
+    """Every data line of every file with its status: 'ok', 'empty', 'ragged' or 'rejected_file'.
+
+    Fields named in ``texts`` are handed through as they are, null where a file lacks them.
+    """
     heads = file_headers(files)
     lines = file_lines(files).join(heads, "file_id", "left")
     status = (F.when(F.col("key_column").isNull() | (F.size(F.coalesce("missing", F.array(F.lit("key")))) > 0),
@@ -128,6 +131,7 @@ def parsed_lines(files: DataFrame) -> DataFrame:
         normalize_ticker(F.when(key_idx > 0, F.try_element_at("fields", key_idx))).alias("ticker"),
         *[parse_number(_field(c)).alias(c) for c in REQUIRED_SCORES],
         parse_number(_field("controversy")).try_cast("int").alias("controversy"),
+        *[_field(c).alias(c) for c in texts],
     )
 
 
