@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingrift.functions import normalize_ticker
+from ratingrift.operators.segments import steady_periods
 from ratingrift.plans.study import study
 from ratingrift.session import scratch_path
 from ratingrift.sources import universe as uni_src
 from ratingrift.sources import vendor as vendor_src
 from ratingrift.sources.fundamentals import latest_fundamentals as _latest_fundamentals
 from ratingrift.sources.ratings import latest_ratings as _latest_ratings
-from ratingrift.sources.ratings import LATEST_RATINGS_SQL, rated_tickers
+from ratingrift.sources.ratings import LATEST_RATINGS_SQL, rated_tickers, total_scores
 from ratingrift.sources.returns import returns_clean as _returns_clean
 from ratingrift.sources.tables import Tables
 
@@ -121,6 +122,12 @@ def rating_drift(spark: SparkSession, root: str) -> DataFrame:
     return _rating_drift(Tables(spark, root).rating_payloads)
 
 
+def rating_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which each firm's total rating kept its level, and so the moments at which it really changed."""
+    periods = steady_periods(total_scores(Tables(spark, root).rating_payloads), "ticker", "fetched_at", "payload_id", "total")
+    return periods.withColumnRenamed("mean", "mean_total")
+
+
 ALL_SECTORS = "All sectors"
 
 

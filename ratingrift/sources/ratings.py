@@ -115,6 +115,12 @@ def monthly_totals(payloads: DataFrame) -> DataFrame:
     return latest.select("ticker", "rating_month", parse_number("w.esg_total").alias("esg_total"))
 
 
+def total_scores(payloads: DataFrame) -> DataFrame:
+    """Every response that carries a total score, once: ticker, payload_id, fetched_at and total."""
+    return payload_rows(payloads).where(F.col("ticker").isNotNull()).select(
+        "ticker", "payload_id", "fetched_at", parse_number("esg_total").alias("total")).where(F.col("total").isNotNull())
+
+
 def rating_drift(payloads: DataFrame) -> DataFrame:
     """Per ticker, the first and the latest response that carries a total score, and the
     change between them.
@@ -123,10 +129,7 @@ def rating_drift(payloads: DataFrame) -> DataFrame:
     ``min``/``max`` of structs over one row per response, so the aggregate is partial and
     a ticker that is re-polled very often never gathers its responses in one task.
     """
-    per_payload = payload_rows(payloads).where(F.col("ticker").isNotNull()).select(
-        "ticker", "payload_id", "fetched_at", parse_number("esg_total").alias("total"))
-    rated = per_payload.where(F.col("total").isNotNull())
-    ends = rated.groupBy("ticker").agg(
+    ends = total_scores(payloads).groupBy("ticker").agg(
         F.count(F.lit(1)).alias("responses"),
         F.min(F.struct("fetched_at", "payload_id", "total")).alias("a"),
         F.max(F.struct("fetched_at", "payload_id", "total")).alias("b"))
