@@ -61,3 +61,13 @@ def baseline_ridge(master: DataFrame, target: str = "esg_total", features: list[
     scores = master.select("ticker", F.col(target), pred.alias("esg_predicted_ols"),
                            (F.col(target) - pred).alias("inconsistency_proxy"), group, "company")
     return Baseline(guard, scores)
+
+
+def fit_quality(scores: DataFrame, target: str = "esg_total") -> DataFrame:
+    """n, r2 and residual_sd of the baseline's scores, in one row.
+
+    r2 is null if all ratings are equal; both are null if the baseline wasn't fitted.
+    """
+    e = F.col("inconsistency_proxy")
+    r2 = F.when(F.min(target) != F.max(target), 1 - F.sum(e * e) / (F.var_pop(target) * F.count(target)))
+    return scores.agg(F.count(F.lit(1)).alias("n"), r2.alias("r2"), F.stddev_samp(e).alias("residual_sd"))

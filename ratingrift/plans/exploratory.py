@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingrift.operators import profile
+from ratingrift.operators.baseline import fit_quality
 from ratingrift.operators.correlation import pearson_matrix as _pearson
 from ratingrift.operators.correlation import spearman_matrix as _spearman
 from ratingrift.plans.master import write_keyed_table
@@ -46,6 +47,11 @@ def baseline_ridge_scores(spark: SparkSession, root: str) -> DataFrame:
     return study(spark, root).baseline_scores
 
 
+def baseline_fit(spark: SparkSession, root: str) -> DataFrame:
+    """How well the in-sample baseline explains the ratings: its R2 and the spread of its residuals."""
+    return fit_quality(study(spark, root).baseline_scores)
+
+
 def fit_guard(spark: SparkSession, root: str) -> DataFrame:
     """Whether the in-sample fit is allowed, with its row count and kept features."""
     g = study(spark, root).baseline_guard
