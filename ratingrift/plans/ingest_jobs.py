@@ -29,6 +29,11 @@ def universe_from_pages(spark: SparkSession, root: str) -> DataFrame:
     return uni_src.universe_from_pages(Tables(spark, root).listing_pages)
 
 
+def universe_history(spark: SparkSession, root: str) -> DataFrame:
+    """Who joined or left the index or was renamed, and when, from every stored listing page."""
+    return uni_src.universe_history(Tables(spark, root).listing_pages)
+
+
 def latest_ratings(spark: SparkSession, root: str) -> DataFrame:
     """One rating row per ticker: the latest provider response, coerced to numbers."""
     return _latest_ratings(Tables(spark, root).rating_payloads)

@@ -121,6 +121,33 @@ def universe_from_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
     return out
 
 
+def universe_history(pages: DataFrame) -> DataFrame:
+    """Who was in the index when: ticker, valid_from, valid_to, change, company, sector and sub_industry.
+
+    A row covers successive snapshots that list a ticker with the same texts, from valid_from until before valid_to (null: to the end).
+    change tells how it began: 'initial' with the first snapshot, 'changed' after other texts, else 'added'. Of several rows for a ticker in
+    a snapshot, that of the page fetched last counts, then of the larger page_id, then the upper one.
+    """
+    texts = ["company", "sector", "sub_industry"]
+    listed = universe_from_pages(pages).withColumn("ticker", normalize_ticker("ticker")).where(F.col("snapshot").isNotNull() & (F.col("ticker") != ""))
+    fetched = pages.select("page_id", "fetched_at").distinct()
+    rows = listed.join(fetched, "page_id").groupBy("snapshot", "ticker").agg(
+        F.max(F.struct("fetched_at", "page_id", (-F.col("row_pos")).alias("up"), *texts)).alias("w")).select("snapshot", "ticker", *(f"w.{c}" for c in texts))
+    # One row for each snapshot, however many firms it lists.
+    dates = Window.orderBy("snapshot")
+    timeline = rows.select("snapshot").distinct().select("snapshot", F.row_number().over(dates).alias("pos"), F.lead("snapshot").over(dates).alias("next"))
+    own = Window.partitionBy("ticker").orderBy("pos")
+    follows = F.coalesce(F.lag("pos").over(own) == F.col("pos") - 1, F.lit(False))
+    same = F.lit(True)
+    for c in texts:
+        same = same & F.lag(c).over(own).eqNullSafe(F.col(c))
+    marked = rows.join(timeline, "snapshot").select("*", follows.alias("follows"), (~(follows & same)).cast("int").alias("begins"))
+    spells = marked.withColumn("spell", F.sum("begins").over(own)).groupBy("ticker", "spell", *texts).agg(
+        F.min(F.struct("pos", "snapshot", "follows")).alias("a"), F.max(F.struct("pos", "next")).alias("b"))
+    change = F.when(F.col("a.pos") == 1, "initial").when(F.col("a.follows"), "changed").otherwise("added")
+    return spells.select("ticker", F.col("a.snapshot").alias("valid_from"), F.col("b.next").alias("valid_to"), change.alias("change"), *texts)
+
+
 # The deduplicated universe in SQL: the row with the smallest list_pos, then security_id,
 # per normalised ticker.
 _UNIVERSE_CTE = """
