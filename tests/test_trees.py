@@ -48,6 +48,27 @@ def test_partitions_do_not_change_the_forest(spark):
     assert one == other
 
 
+def test_blocks_do_not_change_the_forest(spark, monkeypatch):
+    xs, factory = ["_x0", "_x1", "_x2"], lambda: trees.forest(numTrees=9)
+    found = []
+    for rows in (500, 50):
+        monkeypatch.setattr(trees, "BLOCK_ROWS", rows)
+        found.append({r["ticker"]: r["p"] for r in trees.out_of_fold(_design(spark), xs, "y", factory, "p", [0, 1, 2, 3, 4]).collect()})
+    assert found[0] == found[1]
+
+
+def test_first_split_is_the_best_of_all(spark):
+    xs, d = ["_x0", "_x1", "_x2"], _design(spark)
+    model = trees.refit(d, xs, "y", lambda: trees.forest(numTrees=1, maxDepth=1))
+    pdf = d.selectExpr("*", "xxhash64(ticker) AS hash").toPandas()
+    rows, times = trees.drawn(trees.Block(pdf["hash"].to_numpy().view(np.uint64), None, None, None), 0, 42)
+    sample = pdf.iloc[np.repeat(rows, times.astype(int))]
+    error = lambda part: ((part["y"] - part["y"].mean()) ** 2).sum()
+    sides = [(sample[sample[c] <= cut], sample[sample[c] > cut]) for c, cuts in zip(xs, model.cuts) for cut in cuts]
+    best = min((pair for pair in sides if min(map(len, pair)) >= 3), key=lambda pair: sum(map(error, pair)))
+    np.testing.assert_allclose(model.trees.value[0, 0], [part["y"].mean() for part in best], rtol=1e-8)
+
+
 def test_tree_shap_adds_up_to_prediction(spark):
     from ratingrift.operators import explain
     factory = lambda: trees.forest(numTrees=7, maxDepth=4)
