@@ -32,6 +32,22 @@ def test_partitions_and_own_target_change_no_prediction(spark):
     assert len(one) == 300 and np.isfinite(list(one.values())).all()
 
 
+def test_only_splits_reach_the_driver(spark, monkeypatch):
+    import pickle
+
+    from pyspark import RDD
+
+    from ratingrift.operators import boosting
+    d, sizes, collect = firms(spark), [], RDD.collect
+    whole = predicted(d, Settings(rounds=2))
+    monkeypatch.setattr(boosting, "TASK_ROWS", 50)
+    monkeypatch.setattr(RDD, "collect", lambda rdd: sizes.append(len(pickle.dumps(found := collect(rdd)))) or found)
+    model = Boosted(d, X, "y", FOLDS, Settings(rounds=2))
+    monkeypatch.undo()
+    assert model.blocks.getNumPartitions() > 1 and max(sizes) < 10_000
+    assert {r.ticker: r.p for r in model.predictions("p").collect()} == pytest.approx(whole, rel=1e-6)
+
+
 def test_one_split_is_the_best_of_all(spark):
     d = firms(spark)
     s = Settings(rounds=1, rate=1.0, depth=1, rows=1.0, features=1.0, l1=3.0, l2=10.0)
