@@ -48,6 +48,22 @@ def test_only_splits_reach_the_driver(spark, monkeypatch):
     assert {r.ticker: r.p for r in model.predictions("p").collect()} == pytest.approx(whole, rel=1e-6)
 
 
+def test_jobs_do_not_grow_with_the_rounds_and_distributed_passes_agree(spark, monkeypatch):
+    from pyspark import RDD
+
+    from ratingrift.operators import boosting
+    d, jobs, collect = firms(spark), [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: jobs.append(rdd) or collect(rdd))
+    counts, found = [], {}
+    for rounds in (1, 4):
+        jobs.clear()
+        found = predicted(d, Settings(rounds=rounds))
+        counts.append(len(jobs))
+    assert counts[0] == counts[1]
+    monkeypatch.setattr(boosting, "MODEL_ROWS", 100)
+    assert predicted(d, Settings(rounds=4)) == found
+
+
 def test_one_split_is_the_best_of_all(spark):
     d = firms(spark)
     s = Settings(rounds=1, rate=1.0, depth=1, rows=1.0, features=1.0, l1=3.0, l2=10.0)
