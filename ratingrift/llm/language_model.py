@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from ratingrift.llm.blocks import QUESTION, ask, blocks, bucket_count, settle
 from ratingrift.llm.words import MIX, Words, coded, mixed
+from ratingrift.session import SHUFFLE_CLEANUP, setting
 from ratingrift.sources.tables import table_path
 
 GROWTH = 0.9
@@ -38,11 +39,19 @@ HELD_OUT = 1
 UNSEEN = 0.5
 START, END = np.uint64(0x5354), np.uint64(0x454E)
 BINS = 64
+#: Keys are sent sorted, as steps between them, so each bit less saves one for every distinct triple of a block. Of ten billion different
+#: triples, one in some two million then shares its key with another.
+KEY_BITS = 56
 #: What a key counts, in its last two bits. A pair with a text's end in it is no state, since nothing follows it.
 WORD, PAIR, TRIPLE, LAST_PAIR = range(4)
 KIND = np.uint64(3)
 
 
+def shortened(hashes: np.ndarray) -> np.ndarray:
+    """The first bits of 64-bit hashes as keys without their kind."""
+    return hashes >> np.uint64(64 - KEY_BITS) & ~KIND
+
+
 class Grams:
     """Tokens of a block's texts (words, then one end each), and its distinct words, pairs and triples."""
 
@@ -75,7 +84,7 @@ class Grams:
         pair = mixed(word[left] * MIX + word[right])
         triple = mixed(pair[self.head] * MIX + word[self.triples % size])
         kinds = [np.full(size, WORD), np.where(right == self.n, LAST_PAIR, PAIR), np.full(len(triple), TRIPLE)]
-        keys = np.concatenate([word, pair, triple]) & ~KIND | np.concatenate(kinds).astype(np.uint64)
+        keys = shortened(np.concatenate([word, pair, triple])) | np.concatenate(kinds).astype(np.uint64)
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
 
@@ -90,7 +99,7 @@ class Grams:
 
     def cuts(self, buckets: int) -> np.ndarray:
         """Where each bucket's keys begin: buckets are equal ranges of keys."""
-        edges = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
+        edges = np.array([(b << KEY_BITS) // buckets for b in range(1, buckets)], np.uint64)
         return np.concatenate([[0], np.searchsorted(self.keys, edges), [len(self.keys)]])
 
 
@@ -137,7 +146,7 @@ def answers(messages: list[bytes]) -> tuple[list[bytes], list[int]]:
     new = np.append(True, keys[1:] != keys[:-1])
     total = np.add.reduceat(counts[order], np.flatnonzero(new))
     kind = keys[new] & KIND
-    start = keys[new] == mixed(np.array([START])) & ~KIND
+    start = keys[new] == shortened(mixed(np.array([START])))
     found = np.empty_like(counts)
     found[order] = total[np.cumsum(new) - 1]
     words = total[(kind == WORD) & ~start & (total > 0)]
@@ -222,8 +231,10 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          "message": pa.array(messages, pa.binary()),
                          "statistics": pa.array([statistics] + [None] * (len(messages) - 1), pa.list_(pa.int64()))})
 
-    answered = (ask(held, lambda table: questions(table, buckets, folds, fold)).groupBy("bucket")
-                .applyInArrow(answer, QUESTION + ", statistics array<long>").checkpoint())
+    # The questions are several times as large as the answers, and of no use once these are written.
+    with setting(docs.sparkSession, SHUFFLE_CLEANUP, "true"):
+        answered = (ask(held, lambda table: questions(table, buckets, folds, fold)).groupBy("bucket")
+                    .applyInArrow(answer, QUESTION + ", statistics array<long>").checkpoint())
     totals = dict(answered.select(F.posexplode("statistics").alias("i", "n")).groupBy("i").agg(F.sum("n")).collect())
     pairs_once, triples_once, types, *by_bits = (totals.get(i, 0) for i in range(3 + 2 * BINS))
     tokens = sum(by_bits[:BINS])

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from corpora import frame, texts
 
-from ratingrift.llm.language_model import GROWTH, fitted_strength, score_texts
+from ratingrift.llm.language_model import GROWTH, fitted_strength, questions, score_texts
 
 
 def tokens(text):
@@ -72,3 +72,18 @@ def test_empty_tables_and_null_ids(spark):
     docs = frame(spark, ["a b", None], ids=[None, None])
     assert [r.n_tokens for r in score_texts(docs).orderBy("n_tokens").collect()] == [1, 3]
     assert score_texts(docs.limit(0)).count() == 0
+
+
+def test_questions_leave_no_files_behind(spark):
+    env = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+
+    def shuffled() -> int:
+        files = env.blockManager().diskBlockManager().getAllFiles()
+        return sum(f.length() for f in (files.apply(i) for i in range(files.size())) if f.getName().startswith("shuffle_"))
+
+    docs = frame(spark, [" ".join(f"w{i * j % 9973}" for j in range(2000)) for i in range(1, 60)])
+    table = docs.toArrow()
+    sent = sum(len(message) for _, message in questions(table, 8, 5, 1))
+    before = shuffled()
+    score_texts(docs)
+    assert shuffled() - before < sent / 2
