@@ -6,11 +6,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from ratingrift.plans.walk_forward import walk_forward_backtest, walk_forward_weights
+from ratingrift.plans.master import build_master
+from ratingrift.plans.walk_forward import monthly_masters, walk_forward_backtest, walk_forward_weights
 from ratingrift.schemas import RATING_PAYLOADS
 from ratingrift.sources.fundamentals import fundamentals_history, latest_fundamentals
 from ratingrift.sources.ratings import latest_ratings, rating_history
 from ratingrift.sources.tables import read_table
+from ratingrift.sources.universe import universe
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
@@ -26,6 +28,20 @@ def test_snapshots_are_the_latest_rows_received_by_then(spark, data_dir, name):
             assert sorted(found, key=str) == sorted(expected, key=str) and expected
 
 
+def test_each_month_has_its_master_table_in_files_of_its_own(spark, sf001):
+    masters = monthly_masters(spark, sf001, [202212, 202304, 202309])
+    ratings, fundamentals = (read_table(spark, sf001, name) for name in ("rating_payloads", "fundamental_payloads"))
+    for month in (4, 9):
+        known = F.col("received_at") < F.lit(datetime(2023, month, 1))
+        expected = build_master(latest_ratings(ratings.where(known)), latest_fundamentals(fundamentals.where(known)),
+                                universe(read_table(spark, sf001, "constituents")))
+        found = masters.where(F.col("period") == 202300 + month)
+        assert sorted(found.drop("period").collect(), key=str) == sorted(expected.collect(), key=str) != []
+        files = [row[0] for row in found.select("_metadata.file_path").distinct().collect()]
+        assert all(f"period={202300 + month}" in file for file in files)
+    assert {row.period for row in masters.select("period").distinct().collect()} == {202304, 202309}
+
+
 def weights_of(spark, root, periods):
     return {(r.period, r.strategy, r.ticker): r.weight for r in walk_forward_weights(spark, root, periods).collect()}
 
