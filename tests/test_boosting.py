@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from ratingrift.operators import explain
-from ratingrift.operators.boosting import NO_FOLD, Boosted, Settings
+from ratingrift.operators.boosting import BINS, NO_FOLD, Boosted, Columns, Settings, sums_by_bin
 
 X = ["_x0", "_x1", "_x2", "_x3"]
 FOLDS = [0, 1, 2, 3, 4]
@@ -85,3 +85,14 @@ def test_it_learns_and_attributions_add_up(spark):
     trees = model.tree_arrays()
     shap = explain.tree_shap(both[X].to_numpy(float), trees)
     np.testing.assert_allclose(shap.sum(0) + explain.base_value(trees), both.p, rtol=1e-9)
+
+
+def test_features_with_few_bins_are_counted_together():
+    rng, sizes = np.random.default_rng(3), [64, 2, 2, 5, 30, 2, 3]
+    bins = np.stack([rng.integers(0, n, 2000) for n in sizes]).astype(np.uint8)
+    gradient, node, chosen = np.rint(rng.normal(size=2000) * 1e6), rng.integers(0, 4, 2000), np.array([0, 1, 3, 5, 6])
+    columns = Columns([np.arange(n - 1.0) for n in sizes])
+    assert len(columns.features) < len(sizes) - 2 and sorted(sum(columns.features, [])) == list(range(len(sizes)))
+    found = sums_by_bin(columns, columns.packed(bins), gradient, node, 4, chosen)
+    want = [[[np.bincount(bins[j][node == k], w[node == k], BINS) for j in chosen] for k in range(4)] for w in (gradient, np.ones(2000))]
+    np.testing.assert_array_equal(found, want)
