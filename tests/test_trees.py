@@ -57,6 +57,18 @@ def test_blocks_do_not_change_the_forest(spark, monkeypatch):
     assert found[0] == found[1]
 
 
+def test_deeper_trees_take_no_more_jobs(spark):
+    def jobs(depth: int) -> int:
+        spark.sparkContext.setJobGroup(f"depth {depth}", "")
+        trees.refit(_design(spark), ["_x0", "_x1", "_x2"], "y", lambda: trees.forest(numTrees=3, maxDepth=depth))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"depth {depth}"))
+
+    try:
+        assert jobs(2) == jobs(6) > 0
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+
+
 def test_first_split_is_the_best_of_all(spark):
     xs, d = ["_x0", "_x1", "_x2"], _design(spark)
     model = trees.refit(d, xs, "y", lambda: trees.forest(numTrees=1, maxDepth=1))
