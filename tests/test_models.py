@@ -98,6 +98,17 @@ def test_attributions_explain_the_winner(spark, sf001, monkeypatch, winner):
     assert firms["prediction"].nunique() > 5
 
 
+def test_ensembles_share_their_bins(spark, sf001, monkeypatch):
+    from ratingrift.operators import boosting, trees
+    monkeypatch.setitem(trees.FOREST_PARAMS, "numTrees", 3)
+    monkeypatch.setitem(trees.BOOSTING_PARAMS, "maxIter", 3)
+    passes, sums = [], boosting.prefix_sums
+    monkeypatch.setattr(boosting, "prefix_sums", lambda *args: passes.append(args) or sums(*args))
+    s = Study(spark, sf001)
+    assert s.forest_oof.count() == s.boosted_oof.count() == s.design.count()
+    assert len(passes) == 1
+
+
 def test_linear_shap_adds_up(spark, sf001, expected):
     X, y, fold, inner = brute.design(expected)
     coefs = {r["feature"]: r for r in model_jobs.ridge_coefficients(spark, sf001).collect()}
